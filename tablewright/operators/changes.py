@@ -25,50 +25,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def fold_changes(initial: DataFrame, changes: DataFrame, key: str, values: Sequence[str],
-                 seq: str = "stmt_seq", op: str = "op", at: str = "changed_at",
-                 new: str = "new", created: str | None = "created_at",
-                 modified: str | None = "last_modified") -> DataFrame:
-    """The table after applying ``changes`` to ``initial``.
+def _prepare(changes: DataFrame, key: str, vals: Sequence[str], seq: str, op: str, at: str,
+             new: str) -> DataFrame:
+    return changes.select(F.col(key), F.col(seq).alias("__seq"), F.col(op).alias("__op"),
+                          F.col(at).alias("__at"),
+                          *[F.col(f"{new}.{v}").alias(f"__v_{v}") for v in vals])
 
-    ``initial`` holds ``key``, ``values`` and the optional ``created``/``modified`` columns.
-    ``changes`` holds ``key``, ``seq`` (unique per key), ``op``, ``at`` and a ``new`` struct with
-    the ``values`` fields.  An INSERT sets ``created`` and ``modified`` to its time, an UPDATE
-    sets ``modified``.  Keys never changed keep every value, nulls included.
+
+def _image(vals: Sequence[str]):
+    return F.struct(F.col("__seq").alias("seq"), F.col("__at").alias("at"),
+                    *[F.col(f"__v_{v}").alias(v) for v in vals])
+
+
+def fold_aggregates(changes: DataFrame, key: str, values: Sequence[str], seq: str = "stmt_seq",
+                    op: str = "op", at: str = "changed_at", new: str = "new",
+                    with_inserts: bool = False) -> DataFrame:
+    """Per key: the last DELETE, the last INSERT-or-DELETE and the last UPDATE.
+
+    All three are maxima, so they combine in any order, across partitions or micro-batches,
+    and a redelivered copy changes nothing.  With ``with_inserts`` the set of INSERT images is
+    kept too (for streams, where the second aggregation below cannot run).
     """
     vals = list(values)
-    stamps = [c for c in (created, modified) if c]
-    c = changes.select(F.col(key), F.col(seq).alias("__seq"), F.col(op).alias("__op"),
-                       F.col(at).alias("__at"),
-                       *[F.col(f"{new}.{v}").alias(f"__v_{v}") for v in vals])
-    image = F.struct(F.col("__seq").alias("seq"), F.col("__at").alias("at"),
-                     *[F.col(f"__v_{v}").alias(v) for v in vals])
+    c = _prepare(changes, key, vals, seq, op, at, new)
     is_ins, is_del, is_upd = (F.col("__op") == "INSERT"), (F.col("__op") == "DELETE"), (F.col("__op") == "UPDATE")
-
-    per_key = c.groupBy(key).agg(
+    aggs = [
         F.max(F.when(is_del, F.col("__seq"))).alias("__last_delete"),
         F.max(F.when(is_ins | is_del, F.struct(F.col("__seq").alias("seq"), F.col("__op").alias("op"))))
          .alias("__last_lifecycle"),
-        F.max(F.when(is_upd, image)).alias("__last_update"),
-    )
-    start = initial.select(F.col(key), F.lit(True).alias("__present"), *[F.col(v) for v in vals],
-                           *[F.col(s) for s in stamps])
+        F.max(F.when(is_upd, _image(vals))).alias("__last_update"),
+    ]
+    if with_inserts:
+        aggs.append(F.collect_set(F.when(is_ins, _image(vals))).alias("__inserts"))
+    return c.groupBy(key).agg(*aggs)
 
-    inserts = c.where(is_ins).select(F.col(key), image.alias("__ins"))
-    effective = (inserts.join(per_key.select(key, "__last_delete"), key)
-                        .join(start.select(key, "__present"), key, "left")
-                        .where(F.when(F.col("__last_delete").isNull(), F.col("__present").isNull())
-                                .otherwise(F.col("__ins.seq") > F.col("__last_delete")))
-                        .groupBy(key).agg(F.min("__ins").alias("__effective")))
 
-    state = per_key.join(effective, key, "left")
-    both = start.join(state, key, "full")
+def _starting(initial: DataFrame, key: str, vals: Sequence[str], stamps: Sequence[str]) -> DataFrame:
+    return initial.select(F.col(key), F.lit(True).alias("__present"), *[F.col(v) for v in vals],
+                          *[F.col(s) for s in stamps])
 
+
+def fold_finish(initial: DataFrame, state: DataFrame, key: str, values: Sequence[str],
+                created: str | None = "created_at", modified: str | None = "last_modified") -> DataFrame:
+    """The final table from the starting rows and the per-key aggregates.
+
+    ``state`` holds ``__effective`` (the effective INSERT image) or ``__inserts`` (all INSERT
+    images, from which the effective one is picked here).
+    """
+    vals = list(values)
+    stamps = [c for c in (created, modified) if c]
+    both = _starting(initial, key, vals, stamps).join(state, key, "full")
+    if "__effective" not in state.columns:
+        counts = F.filter("__inserts", lambda x: F.when(F.col("__last_delete").isNull(),
+                                                         F.col("__present").isNull())
+                                                  .otherwise(x["seq"] > F.col("__last_delete")))
+        both = both.withColumn("__effective", F.array_min(counts))
     exists = F.when(F.col("__last_lifecycle").isNull(), F.col("__present").isNotNull()) \
               .otherwise(F.col("__last_lifecycle.op") == "INSERT")
     eff, upd = F.col("__effective"), F.col("__last_update")
     upd_counts = upd.isNotNull() & (eff.isNull() | (upd["seq"] > eff["seq"]))
-
     out = []
     for v in vals:
         base = F.when(eff.isNotNull(), eff[v]).otherwise(F.col(v))
@@ -81,6 +96,32 @@ def fold_changes(initial: DataFrame, changes: DataFrame, key: str, values: Seque
     return both.where(exists).select(F.col(key), *out)
 
 
+def fold_changes(initial: DataFrame, changes: DataFrame, key: str, values: Sequence[str],
+                 seq: str = "stmt_seq", op: str = "op", at: str = "changed_at",
+                 new: str = "new", created: str | None = "created_at",
+                 modified: str | None = "last_modified") -> DataFrame:
+    """The table after applying ``changes`` to ``initial``.
+
+    ``initial`` holds ``key``, ``values`` and the optional ``created``/``modified`` columns.
+    ``changes`` holds ``key``, ``seq`` (unique per key), ``op``, ``at`` and a ``new`` struct with
+    the ``values`` fields.  An INSERT sets ``created`` and ``modified`` to its time, an UPDATE
+    sets ``modified``.  Keys never changed keep every value, nulls included.
+    """
+    vals = list(values)
+    stamps = [c for c in (created, modified) if c]
+    per_key = fold_aggregates(changes, key, vals, seq, op, at, new)
+    start = _starting(initial, key, vals, stamps)
+    c = _prepare(changes, key, vals, seq, op, at, new)
+    inserts = c.where(F.col("__op") == "INSERT").select(F.col(key), _image(vals).alias("__ins"))
+    effective = (inserts.join(per_key.select(key, "__last_delete"), key)
+                        .join(start.select(key, "__present"), key, "left")
+                        .where(F.when(F.col("__last_delete").isNull(), F.col("__present").isNull())
+                                .otherwise(F.col("__ins.seq") > F.col("__last_delete")))
+                        .groupBy(key).agg(F.min("__ins").alias("__effective")))
+    state = per_key.join(effective, key, "left")
+    return fold_finish(initial, state, key, vals, created, modified)
+
+
 def changes_as_of(changes: DataFrame, instant, at: str = "changed_at") -> DataFrame:
     """The changes made at or before ``instant`` (a ``timestamp`` literal or column)."""
     bound = instant if not isinstance(instant, str) else F.lit(instant).cast("timestamp")
