@@ -122,10 +122,9 @@ def quarantine_query(bookings: DataFrame, flights: DataFrame, passengers: DataFr
     out = BatchSink(sink)
 
     def each(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        df = out.stage(batch_id, df)
         out.write(batch_id, {"clean": df.where(F.size("rules") == 0).drop("rules"),
                              "quarantine": df.where(F.size("rules") > 0).select("booking_id", "rules")})
-        df.unpersist()
 
     return _start(checked.writeStream.foreachBatch(each), checkpoint, once)
 
@@ -156,13 +155,12 @@ def book_query(requests: DataFrame, flights: DataFrame, passengers: DataFrame, r
         if ledger is not None:
             row = ledger.where(F.col("batch_id") < batch_id).agg(F.max("last_id").alias("m")).first()
             prev = last_id if row["m"] is None else max(int(row["m"]), last_id)
-        df = df.persist()
+        df = out.stage(batch_id, df)
         accepted = df.where(F.size("rules") == 0).drop("rules")
         count = accepted.count()
         booked = booking_rows(assign_ids(accepted, "booking_id", ["requested_at", "request_id"], prev), run_date)
         mark = spark.createDataFrame([(prev + count,)], "last_id bigint")
         out.write(batch_id, {"bookings": booked, "rejects": df.where(F.size("rules") > 0), "ledger": mark})
-        df.unpersist()
 
     return _start(checked.writeStream.foreachBatch(each), checkpoint, once)
 
@@ -237,13 +235,11 @@ def lateness_query(requests: DataFrame, sink: str, checkpoint: str, once: bool =
         prev = None
         if marks is not None:
             prev = marks.where(F.col("batch_id") < batch_id).agg(F.max("latest").alias("m")).first()["m"]
-        flagged = flag_late(df, ["__file_time", "__file", "__row"], prev)
-        flagged = flagged.persist()
+        flagged = out.stage(batch_id, flag_late(df, ["__file_time", "__file", "__row"], prev))
         latest = flagged.agg(F.max("requested_at").alias("latest"))
         if prev is not None:
             latest = latest.select(F.greatest("latest", F.lit(prev).cast("timestamp_ntz")).alias("latest"))
         out.write(batch_id, {"flags": flagged.drop("__file_time", "__file", "__row"), "high_water": latest})
-        flagged.unpersist()
 
     return _start(arrivals.writeStream.foreachBatch(each), checkpoint, once)
 

@@ -29,8 +29,8 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None
 
 def read_folder_stream(spark: SparkSession, folder: str, schema: StructType,
                        max_files: int | None = None) -> DataFrame:
-    """Every Parquet file dropped into ``folder`` as a file stream."""
-    reader = spark.readStream.schema(schema)
+    """Every Parquet file dropped into ``folder`` or its subfolders as a file stream."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -52,6 +52,15 @@ class BatchSink:
         record.coalesce(1).write.mode("errorifexists").parquet(
             f"{self.root}/_commits/batch_id={batch_id}/attempt={attempt}")
 
+    def stage(self, batch_id: int, df: DataFrame) -> DataFrame:
+        """Materialize one micro-batch once, so later outputs do not recompute its plan.
+
+        Staged rows live beside the outputs and are never read through the commits.
+        """
+        path = f"{self.root}/_staged/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return df.sparkSession.read.parquet(path)
+
     def _chosen(self, spark: SparkSession) -> DataFrame | None:
         try:
             commits = spark.read.parquet(f"{self.root}/_commits")
