@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import distinct_from
 from tablewright.operators.identity import assign_ids
 from tablewright.operators.mutate import Mutation
-from tablewright.operators.rows import distinct_rows
+from tablewright.operators.rows import drop_copies
 from tablewright.spec import TableSpec, WriteContext
 
 TRACKED = ("name", "price")
@@ -41,7 +41,7 @@ def audit_columns(key: str = "product_id", tracked: Sequence[str] = TRACKED) ->
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """The feed with redelivered copies removed (copies share ``change_id``)."""
     if "change_id" in changes.columns:
-        return distinct_rows(changes, "change_id")
+        return drop_copies(changes, "change_id")
     return changes
 
 

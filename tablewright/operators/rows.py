@@ -19,6 +19,17 @@ def distinct_rows(df: DataFrame, key: Sequence[str] | str) -> DataFrame:
     return df.repartition(*keys).dropDuplicates()
 
 
+def drop_copies(df: DataFrame, key: Sequence[str] | str) -> DataFrame:
+    """Remove redelivered copies: keep one row per ``key``.
+
+    Only for sources whose rows sharing a key are exact copies.  Unlike ``distinct_rows`` this
+    lets Spark read just the columns a query needs and drop copies map-side before the
+    exchange.  Checks that must see two different rows under one key use ``distinct_rows``.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.dropDuplicates(keys)
+
+
 def filter_eq(df: DataFrame, column: str, value) -> DataFrame:
     """``WHERE column = value``; a null value matches nothing.  Pushed into the Parquet scan."""
     return df.where(F.col(column) == F.lit(value))

@@ -291,7 +291,7 @@ def validate_bookings(spark: SparkSession, root: str) -> DataFrame:
     """Every declared rule of bookings, one row per booking and broken rule."""
     t = Tables(spark, root)
     rules = {k: v for k, v in row_rules(BOOKINGS).items() if k in ("status", "seat_length")}
-    return validate(t.distinct("bookings"), BOOKINGS,
+    return validate(t.distinct_rows("bookings"), BOOKINGS,
                     {"flights": t.raw("flights"), "passengers": t.raw("passengers")}, rules=rules)
 
 
@@ -314,7 +314,7 @@ def validate_bookings_strict(spark: SparkSession, root: str) -> DataFrame:
     violations = validate_bookings(spark, root).count()
     written = 0
     if violations == 0:
-        path = write_new(t.distinct("bookings"), "bookings")
+        path = write_new(t.distinct_rows("bookings"), "bookings")
         written = spark.read.parquet(path).count()
     return spark.createDataFrame([(violations == 0, violations, written)],
                                  "accepted boolean, violations bigint, rows_written bigint")

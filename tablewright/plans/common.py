@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.catalog import RAW_KEYS
-from tablewright.operators.rows import distinct_rows
+from tablewright.operators.rows import distinct_rows, drop_copies
 from tablewright.sources.tables import read_table
 from tablewright.spec import WriteContext
 
@@ -16,8 +16,10 @@ from tablewright.spec import WriteContext
 class Tables:
     """Lazy readers for the tables in one data folder.
 
-    ``t.raw("bookings")`` is the table as stored; ``t.distinct("bookings")`` has exact
-    repeated rows collapsed, partitioned on the table's key.
+    ``t.raw("bookings")`` is the table as stored.  ``t.distinct("bookings")`` drops
+    redelivered copies by key (the source promises that rows sharing a key are copies), which
+    keeps column pruning; ``t.distinct_rows("bookings")`` collapses exact repeated rows only,
+    for checks that must see two different rows under one key.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -28,6 +30,9 @@ class Tables:
         return read_table(self.spark, self.root, name)
 
     def distinct(self, name: str) -> DataFrame:
+        return drop_copies(self.raw(name), RAW_KEYS[name])
+
+    def distinct_rows(self, name: str) -> DataFrame:
         return distinct_rows(self.raw(name), RAW_KEYS[name])
 
 

@@ -40,9 +40,10 @@ def load_tables(spark: SparkSession, root: str, target: str,
         conformed = conform_schema(distinct, spec, fit_lengths=fit_lengths)
         checked = with_rules(conformed, spec, {p: accepted[p] for p in parents})
         checked = spark.read.parquet(write_new(checked, f"{spec.name}_checked"))
-        replace_dataset(checked.where(F.size("rules") == 0).drop("rules"), target, spec.name)
+        kept = checked.where(F.size("rules") == 0).drop("rules")
+        replace_dataset(kept, target, spec.name)
         replace_dataset(checked.where(F.size("rules") > 0), target, f"{spec.name}_quarantine")
-        accepted[spec.name] = read_current(spark, target, spec.name)
+        accepted[spec.name] = kept
         totals = checked.agg(F.count(F.lit(1)).alias("d"),
                              F.count(F.when(F.size("rules") == 0, F.lit(1))).alias("a")).first()
         report.append((spec.name, raw.count(), totals["d"], totals["a"], totals["d"] - totals["a"]))
