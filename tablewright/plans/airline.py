@@ -444,3 +444,23 @@ def delete_cancelled_bookings(spark: SparkSession, root: str) -> DataFrame:
     result = delete_where(b, F.col("status") == F.lit("Cancelled"), BOOKINGS, write_context())
     path = write_new(result.table, "bookings")
     return spark.read.parquet(path).select("booking_id", "status")
+
+
+def email_case_clashes(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers whose email matches another's once case and surrounding blanks are ignored.
+
+    The declared unique rule compares exactly, so ``Ann@x`` and ``ann@x `` both pass it; this
+    report lists every holder of such an address group that has two or more spellings.
+    """
+    p = Tables(spark, root).raw("passengers").where(F.col("email").isNotNull())
+    keyed = p.select("passenger_id", "email", F.lower(F.trim("email")).alias("normalized"))
+    groups = (keyed.groupBy("normalized")
+                   .agg(F.count(F.lit(1)).alias("holders"), F.countDistinct("email").alias("spellings"))
+                   .where(F.col("spellings") > 1))
+    return keyed.join(groups, "normalized").select("passenger_id", "email", "normalized", "holders", "spellings")
+
+
+def bookings_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct bookings per booking date, in total and per allowed status."""
+    b = Tables(spark, root).distinct("bookings")
+    return b.groupBy("booking_date").agg(*_status_counts())
