@@ -23,7 +23,7 @@ from tablewright.operators.constraints import (
 )
 from tablewright.operators.identity import assign_ids
 from tablewright.operators.mutate import adjust_prices, delete_where, update_where
-from tablewright.operators.rows import count_where, filter_eq, keyed_lookup
+from tablewright.operators.rows import count_where, drop_copies, filter_eq, keyed_lookup
 from tablewright.operators.schema import conform_schema
 from tablewright.plans.common import (
     SMALL_DIMENSION_ROWS, Tables, bounded_broadcast, max_value, write_context,
@@ -95,8 +95,8 @@ def category_counts_per_airline(spark: SparkSession, root: str) -> DataFrame:
 
 def flight_booking_count(spark: SparkSession, root: str, flight: int | None = 1) -> DataFrame:
     """Bookings of one flight, any status; always one row."""
-    b = Tables(spark, root).distinct("bookings")
-    counted = count_where(b, F.col("flight_id") == F.lit(flight), "bookings")
+    b = Tables(spark, root).raw("bookings").where(F.col("flight_id") == F.lit(flight))
+    counted = count_where(drop_copies(b.select("booking_id"), "booking_id"), None, "bookings")
     return counted.select(F.lit(flight).cast("bigint").alias("flight_id"), "bookings")
 
 
@@ -127,11 +127,12 @@ def booking_details(spark: SparkSession, root: str) -> DataFrame:
 def bookings_after_departure(spark: SparkSession, root: str) -> DataFrame:
     """Bookings dated after their flight's departure day."""
     t = Tables(spark, root)
-    b = t.distinct("bookings").select("booking_id", "flight_id", "booking_date")
+    b = t.raw("bookings").select("booking_id", "flight_id", "booking_date")
     f = t.raw("flights").select("flight_id", "departure_time")
-    return (b.join(f, "flight_id")
+    late = (b.join(f, "flight_id")
              .where(F.col("booking_date") > F.to_date("departure_time"))
              .select("booking_id", "flight_id", "booking_date", "departure_time"))
+    return drop_copies(late, "booking_id")
 
 
 def passenger_itinerary(spark: SparkSession, root: str, passenger: int = 1) -> DataFrame:
@@ -197,9 +198,9 @@ def category_booking_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def seat_clash_report(spark: SparkSession, root: str) -> DataFrame:
     """Seats held by two or more confirmed bookings on the same flight."""
-    b = Tables(spark, root).distinct("bookings")
-    held = b.where((F.col("status") == "Confirmed") & F.col("flight_id").isNotNull()
-                   & F.col("seat_number").isNotNull())
+    b = Tables(spark, root).raw("bookings")
+    held = drop_copies(b.where((F.col("status") == "Confirmed") & F.col("flight_id").isNotNull()
+                               & F.col("seat_number").isNotNull()), "booking_id")
     return (held.groupBy("flight_id", "seat_number").agg(F.count(F.lit(1)).alias("confirmed"))
                 .where(F.col("confirmed") > 1))
 
@@ -223,10 +224,10 @@ def approx_distinct_passengers_per_flight(spark: SparkSession, root: str,
 def check_fk_bookings(spark: SparkSession, root: str) -> DataFrame:
     """Bookings pointing to a flight or passenger that does not exist."""
     t = Tables(spark, root)
-    b = t.distinct("bookings")
+    b = t.raw("bookings")
     parts = []
     for column, parent in (("flight_id", t.raw("flights")), ("passenger_id", t.raw("passengers"))):
-        bad = check_foreign_key(b, parent, column, column)
+        bad = drop_copies(check_foreign_key(b, parent, column, column), "booking_id")
         parts.append(bad.select("booking_id", F.lit(column).alias("column_name"),
                                 F.col(column).alias("value")))
     return parts[0].unionByName(parts[1])
@@ -265,14 +266,15 @@ def check_referenced_flight_removal(spark: SparkSession, root: str,
                    .where((F.col("airline_id") == 1)
                           & (F.col("departure_time") < F.lit("2026-03-01 00:00:00").cast("timestamp_ntz")))
                    .select("flight_id"))
-    blocking = check_referenced(t.distinct("bookings"), removed, "flight_id", "flight_id")
-    return blocking.select("booking_id", "flight_id")
+    blocking = check_referenced(t.raw("bookings"), removed, "flight_id", "flight_id")
+    return drop_copies(blocking.select("booking_id", "flight_id"), "booking_id")
 
 
 def check_booking_status(spark: SparkSession, root: str) -> DataFrame:
     """Bookings whose non-null status is not exactly an allowed value."""
-    b = Tables(spark, root).distinct("bookings")
-    return check_allowed_values(b, "status", BOOKING_STATUSES).select("booking_id", "status")
+    b = Tables(spark, root).raw("bookings")
+    bad = check_allowed_values(b, "status", BOOKING_STATUSES).select("booking_id", "status")
+    return drop_copies(bad, "booking_id")
 
 
 def check_fare_precision(spark: SparkSession, root: str, precision: int = 5, scale: int = 2) -> DataFrame:
@@ -407,8 +409,9 @@ def book_flights(spark: SparkSession, root: str, run_date: dt.date | None = None
 def flight_count_after_booking(spark: SparkSession, root: str, flight: int = 1) -> DataFrame:
     """One flight's bookings before and after the booking requests are applied."""
     t = Tables(spark, root)
-    existing = (t.distinct("bookings").where(F.col("flight_id") == F.lit(flight))
-                 .select(F.lit(1).alias("__before"), F.lit(0).alias("__added")))
+    existing = (drop_copies(t.raw("bookings").where(F.col("flight_id") == F.lit(flight)).select("booking_id"),
+                            "booking_id")
+                .select(F.lit(1).alias("__before"), F.lit(0).alias("__added")))
     reqs = filter_eq(t.raw("booking_requests"), "flight_id", flight).dropDuplicates()
     accepted = (request_rules(reqs, t.raw("flights"), t.raw("passengers"))
                 .where(F.size("rules") == 0)

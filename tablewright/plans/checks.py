@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.catalog import RAW_KEYS, SPECS
+from tablewright.catalog import RAW_KEYS, REDELIVERED, SPECS
 from tablewright.functions.columns import as_text, exceeds_length, trimmed_length
 from tablewright.operators.constraints import check_not_null, check_primary_key
 from tablewright.plans.common import Tables
@@ -28,10 +28,13 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _rows(t: Tables, name: str) -> DataFrame:
-    """Distinct rows of tables whose source redelivers copies, raw rows otherwise."""
-    from tablewright.catalog import REDELIVERED
-    return t.distinct(name) if name in REDELIVERED else t.raw(name)
+def _once(name: str, found: DataFrame) -> DataFrame:
+    """Findings of a table whose source redelivers copies, each reported once.
+
+    Copies are removed from the (small) findings rather than from the table, so the table
+    itself is scanned once and never shuffled.
+    """
+    return found.dropDuplicates() if name in REDELIVERED else found
 
 
 def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -54,9 +57,9 @@ def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
         spec = SPECS[name]
         key = spec.primary_key[0]
         required = [c.name for c in spec.columns if c.required and c.name != key]
-        found = check_not_null(_rows(t, name), required, key)
-        parts.append(found.select(F.lit(name).alias("table_name"), "column_name",
-                                  F.col(key).cast("bigint").alias("row_id")))
+        found = check_not_null(t.raw(name), required, key)
+        parts.append(_once(name, found.select(F.lit(name).alias("table_name"), "column_name",
+                                              F.col(key).cast("bigint").alias("row_id"))))
     return _union(parts)
 
 
@@ -74,6 +77,6 @@ def check_lengths(spark: SparkSession, root: str) -> DataFrame:
             F.when(exceeds_length(c.name, c.length),
                    F.struct(F.lit(c.name).alias("column_name"), trimmed_length(c.name).cast("int").alias("chars")))
             for c in spec.columns if c.length is not None]))
-        rows = _rows(t, name).select(as_text(key).alias("row_key"), F.explode(found).alias("v"))
-        parts.append(rows.select(F.lit(name).alias("table_name"), "v.column_name", "row_key", "v.chars"))
+        rows = t.raw(name).select(as_text(key).alias("row_key"), F.explode(found).alias("v"))
+        parts.append(_once(name, rows.select(F.lit(name).alias("table_name"), "v.column_name", "row_key", "v.chars")))
     return _union(parts)

@@ -4,7 +4,8 @@ A load collapses exact copies, conforms the rows to the declared types, validate
 declared rule (children against the *accepted* rows of their parents), writes accepted rows
 and a quarantine of rejected rows with every broken rule, and reports the counts.  Outputs go
 to a fixed target as versioned datasets (``sources.replace_dataset``), so a rerun replaces the
-earlier outputs without deleting anything and gives the same tables.
+earlier outputs without deleting anything and gives the same tables.  Accepted and rejected
+rows leave in one write, split by outcome; the counts come from the written files.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from tablewright.operators.rows import distinct_rows
 from tablewright.operators.schema import conform_schema
 from tablewright.plans.common import Tables
 from tablewright.session import work_root
-from tablewright.sources.datasets import read_current, refuse_overlap, replace_dataset, write_new
+from tablewright.sources.datasets import read_current, refuse_overlap, replace_dataset, replace_split
 from tablewright.spec import TableSpec
 
 REPORT_SCHEMA = "table_name string, rows_read bigint, rows_distinct bigint, rows_accepted bigint, rows_rejected bigint"
@@ -39,13 +40,16 @@ def load_tables(spark: SparkSession, root: str, target: str,
         distinct = distinct_rows(raw, spec.primary_key)
         conformed = conform_schema(distinct, spec, fit_lengths=fit_lengths)
         checked = with_rules(conformed, spec, {p: accepted[p] for p in parents})
-        checked = spark.read.parquet(write_new(checked, f"{spec.name}_checked"))
-        kept = checked.where(F.size("rules") == 0).drop("rules")
-        replace_dataset(kept, target, spec.name)
-        replace_dataset(checked.where(F.size("rules") > 0), target, f"{spec.name}_quarantine")
+        outcome = F.when(F.size("rules") == 0, F.lit("accepted")).otherwise(F.lit("rejected"))
+        replace_split(checked.withColumn("outcome", outcome), target, "outcome", {
+            "accepted": (spec.name, spec.names),
+            "rejected": (f"{spec.name}_quarantine", [*spec.names, "rules"]),
+        })
+        kept = read_current(spark, target, spec.name)
         accepted[spec.name] = kept
-        totals = checked.agg(F.count(F.lit(1)).alias("d"),
-                             F.count(F.when(F.size("rules") == 0, F.lit(1))).alias("a")).first()
+        rejected = read_current(spark, target, f"{spec.name}_quarantine")
+        totals = {"a": kept.count(), "r": rejected.count()}
+        totals["d"] = totals["a"] + totals["r"]
         report.append((spec.name, raw.count(), totals["d"], totals["a"], totals["d"] - totals["a"]))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 

@@ -9,12 +9,14 @@ untouched, and a crash before the commit record leaves the previous version curr
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.session import local_path, new_location
 
@@ -45,23 +47,46 @@ def _commits_path(target: str, name: str) -> str:
     return f"{target.rstrip('/')}/{name}/_commits"
 
 
+def _new_version() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _commit(spark: SparkSession, target: str, name: str, version: str, path: str,
+            columns: list[str], schema: str) -> None:
+    record = spark.createDataFrame([(version, path, ",".join(columns), schema)],
+                                   "version string, path string, columns string, schema string")
+    record.coalesce(1).write.mode("errorifexists").parquet(f"{_commits_path(target, name)}/{version}")
+
+
 def replace_dataset(df: DataFrame, target: str, name: str) -> str:
     """Make ``df`` the current content of dataset ``name`` at ``target``.
 
     The rows go to a new version folder; a one-row commit record written afterwards makes
     that version current.  Returns the version folder.
     """
-    spark = df.sparkSession
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = _new_version()
     path = f"{target.rstrip('/')}/{name}/{version}"
     df.write.mode("errorifexists").parquet(path)
-    record = spark.createDataFrame([(version,)], "version string")
-    record.coalesce(1).write.mode("errorifexists").parquet(f"{_commits_path(target, name)}/{version}")
+    _commit(df.sparkSession, target, name, version, path, df.columns, df.schema.json())
     return path
 
 
-def current_version(spark: SparkSession, target: str, name: str) -> str | None:
-    """The newest committed version of dataset ``name``, or None if there is none."""
+def replace_split(df: DataFrame, target: str, column: str, parts: dict[str, tuple[str, list[str]]]) -> None:
+    """Write ``df`` once, split by the string ``column``, and publish each part as a dataset.
+
+    ``parts`` maps a value of ``column`` to the dataset name and the columns it shows.  One
+    write serves all datasets, instead of one pass over the rows per dataset.
+    """
+    version = _new_version()
+    base = f"{target.rstrip('/')}/_split/{version}"
+    df.write.mode("errorifexists").partitionBy(column).parquet(base)
+    rest = df.drop(column)
+    for value, (name, columns) in parts.items():
+        schema = rest.select(*columns).schema.json()
+        _commit(df.sparkSession, target, name, version, f"{base}/{column}={value}", columns, schema)
+
+
+def _current(spark: SparkSession, target: str, name: str):
     try:
         commits = (spark.read.option("recursiveFileLookup", "true")
                    .parquet(_commits_path(target, name)))
@@ -69,13 +94,25 @@ def current_version(spark: SparkSession, target: str, name: str) -> str | None:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    row = commits.agg(F.max("version").alias("v")).first()
-    return row["v"] if row else None
+    return commits.orderBy(F.col("version").desc()).first()
+
+
+def current_version(spark: SparkSession, target: str, name: str) -> str | None:
+    """The newest committed version of dataset ``name``, or None if there is none."""
+    row = _current(spark, target, name)
+    return row["version"] if row else None
 
 
 def read_current(spark: SparkSession, target: str, name: str) -> DataFrame:
     """The current content of dataset ``name`` at ``target``."""
-    version = current_version(spark, target, name)
-    if version is None:
+    row = _current(spark, target, name)
+    if row is None:
         raise FileNotFoundError(f"no committed version of {name} at {target}")
-    return spark.read.parquet(f"{target.rstrip('/')}/{name}/{version}")
+    schema = StructType.fromJson(json.loads(row["schema"]))
+    columns = row["columns"].split(",") if row["columns"] else []
+    try:
+        return spark.read.schema(schema).parquet(row["path"]).select(*columns)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schema).select(*columns)
+        raise
