@@ -274,23 +274,28 @@ def upsert_query(products: DataFrame, changes: DataFrame, target: str, checkpoin
     """Merge a streaming, out-of-order change feed into the products table at ``target``.
 
     The per-product aggregates of the batch fold are maxima and sets, so the streaming
-    aggregation merges batches in any arrival order and a copy changes nothing.  Each batch
-    commits the updated aggregates and writes the next table version from the starting table
-    and the latest aggregate of every product.
+    aggregation merges batches in any arrival order and a copy changes nothing.  In update
+    mode a batch yields the complete aggregate of each product it touched; the next table
+    version is the previous one with those products refolded from their starting rows, so a
+    batch reads the current table once and never the earlier batches.  A replayed batch
+    refolds the same products from the same aggregates, which gives the same version.
     """
     state = fold_aggregates(changes, "product_id", PRODUCT_VALUES, with_inserts=True)
-    out = BatchSink(f"{target}/_aggregates")
+    columns = PRODUCTS.names
+    batches = BatchSink(f"{target}/_batches")
 
     def each(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        out.write(batch_id, {"state": df})
-        data = out.read(spark, "state")
-        cols = [c for c in data.columns if c not in ("product_id", "batch_id")]
-        latest = (data.groupBy("product_id")
-                      .agg(F.max(F.struct("batch_id", *cols)).alias("__v"))
-                      .select("product_id", *[F.col(f"__v.{c}").alias(c) for c in cols]))
-        table = fold_finish(products, latest, "product_id", PRODUCT_VALUES)
-        replace_dataset(table.select(*PRODUCTS.names), target, "products")
+        df = batches.stage(batch_id, df)
+        try:
+            previous = read_current(spark, target, "products")
+        except FileNotFoundError:
+            previous = products.select(*columns)
+        touched = df.select("product_id")
+        kept = previous.join(touched, "product_id", "left_anti")
+        starting = products.join(touched, "product_id", "left_semi")
+        refolded = fold_finish(starting, df, "product_id", PRODUCT_VALUES)
+        replace_dataset(kept.select(*columns).unionByName(refolded.select(*columns)), target, "products")
 
     writer = state.writeStream.outputMode("update").foreachBatch(each)
     return _start(writer, checkpoint, once)
