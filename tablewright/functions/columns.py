@@ -89,6 +89,21 @@ def as_text(c: Column | str) -> Column:
     return _col(c).cast("string")
 
 
+def loose_text(c: Column | str) -> Column:
+    """Text with case and surrounding blanks ignored: lower-cased and trimmed."""
+    return F.lower(F.trim(_col(c)))
+
+
+def percent_change(old: Column | str, new: Column | str, scale: int = 2) -> Column:
+    """``(new - old) / old * 100`` rounded half away from zero; null if ``old`` is null or zero.
+
+    Exact decimal arithmetic throughout, so the rounding sees the exact ratio.
+    """
+    o, n = _col(old), _col(new)
+    moved = (n - o) * F.lit(Decimal(100))
+    return F.when(o != F.lit(0), F.round(moved / o, scale)).cast(f"decimal(18,{scale})")
+
+
 def rule_list(rules: dict[str, Column]) -> Column:
     """Names of the broken rules of one row, as an array in the given order.
 

@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import exceeds_length, rule_list
+from tablewright.functions.columns import exceeds_length, loose_text, rule_list
 from tablewright.spec import TableSpec
 
 
@@ -100,6 +100,36 @@ def check_allowed_values(df: DataFrame, column: str, values: Sequence[str]) -> D
     return df.where(~F.col(column).isin(list(values)))
 
 
+def loose_clashes(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` equals another row's once case and surrounding blanks are ignored,
+    where the group holds two or more exact spellings.
+
+    Adds ``normalized``, ``holders`` (rows in the group) and ``spellings`` (distinct exact
+    values).  Such rows pass an exact unique rule yet name the same thing.  The group counts
+    combine map-side; the join back is left to adaptive skew handling for a crowded group.
+    """
+    keyed = df.where(F.col(column).isNotNull()).withColumn("normalized", loose_text(column))
+    groups = (keyed.groupBy("normalized")
+                   .agg(F.count(F.lit(1)).alias("holders"), F.countDistinct(column).alias("spellings"))
+                   .where(F.col("spellings") > 1))
+    return keyed.join(groups, "normalized")
+
+
+def allowed_spellings(df: DataFrame, column: str, values: Sequence[str],
+                      fixed: str = "allowed_value") -> DataFrame:
+    """Rows whose ``column`` is not one of ``values`` exactly but is once case and surrounding
+    blanks are ignored, with the allowed spelling in ``fixed``.
+
+    These rows break the allowed-values rule only by spelling, so they can be corrected
+    instead of rejected.  The lookup is a literal map, evaluated inside the scan's stage.
+    """
+    spelling = F.create_map(*[x for v in values for x in (F.lit(v.strip().lower()), F.lit(v))])
+    matched = F.try_element_at(spelling, loose_text(column))
+    return (df.where(~F.col(column).isin(list(values)))
+              .withColumn(fixed, matched)
+              .where(F.col(fixed).isNotNull()))
+
+
 def check_minimum(df: DataFrame, column: str, minimum=0) -> DataFrame:
     """Rows whose ``column`` is below ``minimum``; the minimum itself and nulls pass."""
     return df.where(F.col(column) < F.lit(minimum))

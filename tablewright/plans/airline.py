@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tablewright.catalog import AIRLINES, AIRPORTS, BOOKING_STATUSES, BOOKINGS, FLIGHTS, PASSENGERS
 from tablewright.functions.columns import as_text, duration, exceeds_length, price_category
 from tablewright.operators.constraints import (
-    check_allowed_values, check_foreign_key, check_numeric, check_referenced, check_unique,
-    row_rules, validate,
+    allowed_spellings, check_allowed_values, check_foreign_key, check_numeric, check_referenced,
+    check_unique, loose_clashes, row_rules, validate,
 )
 from tablewright.operators.identity import assign_ids
 from tablewright.operators.mutate import adjust_prices, delete_where, update_where
@@ -455,12 +455,18 @@ def email_case_clashes(spark: SparkSession, root: str) -> DataFrame:
     The declared unique rule compares exactly, so ``Ann@x`` and ``ann@x `` both pass it; this
     report lists every holder of such an address group that has two or more spellings.
     """
-    p = Tables(spark, root).raw("passengers").where(F.col("email").isNotNull())
-    keyed = p.select("passenger_id", "email", F.lower(F.trim("email")).alias("normalized"))
-    groups = (keyed.groupBy("normalized")
-                   .agg(F.count(F.lit(1)).alias("holders"), F.countDistinct("email").alias("spellings"))
-                   .where(F.col("spellings") > 1))
-    return keyed.join(groups, "normalized").select("passenger_id", "email", "normalized", "holders", "spellings")
+    p = Tables(spark, root).raw("passengers").select("passenger_id", "email")
+    return loose_clashes(p, "email").select("passenger_id", "email", "normalized", "holders", "spellings")
+
+
+def booking_status_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings whose status is an allowed value but for case or surrounding blanks.
+
+    The allowed-values rule rejects ``confirmed`` and ``Cancelled `` like any unknown status;
+    this lists them with the allowed spelling, so a load can correct them instead.
+    """
+    b = Tables(spark, root).distinct("bookings").select("booking_id", "status")
+    return allowed_spellings(b, "status", BOOKING_STATUSES, "allowed_status")
 
 
 def bookings_per_day(spark: SparkSession, root: str) -> DataFrame:
