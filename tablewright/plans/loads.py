@@ -5,7 +5,8 @@ declared rule (children against the *accepted* rows of their parents), writes ac
 and a quarantine of rejected rows with every broken rule, and reports the counts.  Outputs go
 to a fixed target as versioned datasets (``sources.replace_dataset``), so a rerun replaces the
 earlier outputs without deleting anything and gives the same tables.  Accepted and rejected
-rows leave in one write, split by outcome; the counts come from the written files.
+rows leave in one write, split by outcome; the counts come from the written
+files, in one aggregation per table.
 """
 
 from __future__ import annotations
@@ -41,16 +42,15 @@ def load_tables(spark: SparkSession, root: str, target: str,
         conformed = conform_schema(distinct, spec, fit_lengths=fit_lengths)
         checked = with_rules(conformed, spec, {p: accepted[p] for p in parents})
         outcome = F.when(F.size("rules") == 0, F.lit("accepted")).otherwise(F.lit("rejected"))
-        replace_split(checked.withColumn("outcome", outcome), target, "outcome", {
+        written = replace_split(checked.withColumn("outcome", outcome), target, "outcome", {
             "accepted": (spec.name, spec.names),
             "rejected": (f"{spec.name}_quarantine", [*spec.names, "rules"]),
         })
-        kept = read_current(spark, target, spec.name)
-        accepted[spec.name] = kept
-        rejected = read_current(spark, target, f"{spec.name}_quarantine")
-        totals = {"a": kept.count(), "r": rejected.count()}
-        totals["d"] = totals["a"] + totals["r"]
-        report.append((spec.name, raw.count(), totals["d"], totals["a"], totals["d"] - totals["a"]))
+        accepted[spec.name] = written["accepted"]
+        counts = {r["outcome"]: r["n"] for r in
+                  written[None].groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
+        kept, dropped = counts.get("accepted", 0), counts.get("rejected", 0)
+        report.append((spec.name, raw.count(), kept + dropped, kept, dropped))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

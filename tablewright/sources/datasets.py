@@ -71,19 +71,36 @@ def replace_dataset(df: DataFrame, target: str, name: str) -> str:
     return path
 
 
-def replace_split(df: DataFrame, target: str, column: str, parts: dict[str, tuple[str, list[str]]]) -> None:
+def replace_split(df: DataFrame, target: str, column: str,
+                  parts: dict[str, tuple[str, list[str]]]) -> dict[str, DataFrame]:
     """Write ``df`` once, split by the string ``column``, and publish each part as a dataset.
 
     ``parts`` maps a value of ``column`` to the dataset name and the columns it shows.  One
-    write serves all datasets, instead of one pass over the rows per dataset.
+    write serves all datasets, instead of one pass over the rows per dataset.  Returns the
+    published rows of each part, plus the whole written split (with ``column``) under ``None``.
     """
     version = _new_version()
     base = f"{target.rstrip('/')}/_split/{version}"
     df.write.mode("errorifexists").partitionBy(column).parquet(base)
     rest = df.drop(column)
+    spark = df.sparkSession
+    written: dict = {None: _read_or_empty(spark, base, df.schema, df.columns)}
     for value, (name, columns) in parts.items():
-        schema = rest.select(*columns).schema.json()
-        _commit(df.sparkSession, target, name, version, f"{base}/{column}={value}", columns, schema)
+        schema = rest.select(*columns).schema
+        path = f"{base}/{column}={value}"
+        _commit(spark, target, name, version, path, columns, schema.json())
+        written[value] = _read_or_empty(spark, path, rest.schema, columns)
+    return written
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType, columns: list[str]) -> DataFrame:
+    """Rows written at ``path``; an output part that received no rows has no folder."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*columns)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schema).select(*columns)
+        raise
 
 
 def _current(spark: SparkSession, target: str, name: str):
@@ -110,9 +127,4 @@ def read_current(spark: SparkSession, target: str, name: str) -> DataFrame:
         raise FileNotFoundError(f"no committed version of {name} at {target}")
     schema = StructType.fromJson(json.loads(row["schema"]))
     columns = row["columns"].split(",") if row["columns"] else []
-    try:
-        return spark.read.schema(schema).parquet(row["path"]).select(*columns)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema).select(*columns)
-        raise
+    return _read_or_empty(spark, row["path"], schema, columns)
