@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,26 +10,66 @@ from pyspark.sql import functions as F
 from tablewright.session import ensure_checkpoint_dir
 
 
-def max_before(df: DataFrame, value: str, order_by: Sequence[str], out: str,
-               partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the largest ``value`` among all rows strictly earlier in ``order_by`` order.
+def ordered_extremes(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (),
+                     max_before: Mapping[str, str] | None = None,
+                     min_after: Mapping[str, str] | None = None,
+                     partitions: int | None = None) -> DataFrame:
+    """Add running extremes over the rows of each ``partition_by`` group in ``order_by`` order.
+
+    ``max_before`` maps an output column to a value column: the largest value among the
+    group's rows strictly earlier in order.  ``min_after`` likewise gives the smallest value
+    among the rows strictly later.  ``order_by`` must be unique within a group; rows whose
+    group key is null form one group.
 
-    ``order_by`` must be unique per row.  Rows are range-partitioned on it (balanced whatever
-    the value distribution) and checkpointed; each range computes its own running maximum,
-    and a table with one row per range supplies the maximum of all earlier ranges.  No task
-    holds more than one range.
+    Rows are range-partitioned on the group key and order (balanced whatever the key skew, so
+    a group holding a third of all rows spans many ranges) and checkpointed.  Each range
+    computes its extremes with a window; what a group's earlier or later ranges contribute
+    comes from a per-range, per-group aggregate.  Only a group crossing a range boundary has
+    such a contribution, and at most one group crosses each boundary, so the carried table
+    has fewer rows than there are ranges and is broadcast on that bound.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = list(order_by)
-    ranged = (df.repartitionByRange(n, *order).withColumn("__range", F.spark_partition_id())
+    keys, order = list(partition_by), list(order_by)
+    before, after = dict(max_before or {}), dict(min_after or {})
+    ranged = (df.repartitionByRange(n, *keys, *order).withColumn("__range", F.spark_partition_id())
                 .checkpoint(eager=True))
-    within = Window.partitionBy("__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("__local", F.max(value).over(within))
-    per_range = ranged.groupBy("__range").agg(F.max(value).alias("__range_max"))
-    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_range.select("__range", F.max("__range_max").over(earlier).alias("__carried"))
-    joined = local.join(F.broadcast(carried), "__range")
-    best = F.greatest(F.col("__local"), F.col("__carried"))
-    return joined.withColumn(out, best).drop("__range", "__local", "__carried")
+
+    in_range = Window.partitionBy("__range", *keys).orderBy(*order)
+    out = ranged
+    for name, value in before.items():
+        out = out.withColumn(f"__local_{name}", F.max(value).over(
+            in_range.rowsBetween(Window.unboundedPreceding, -1)))
+    for name, value in after.items():
+        out = out.withColumn(f"__local_{name}", F.min(value).over(
+            in_range.rowsBetween(1, Window.unboundedFollowing)))
+
+    aggs = [F.max(v).alias(f"__part_{k}") for k, v in before.items()]
+    aggs += [F.min(v).alias(f"__part_{k}") for k, v in after.items()]
+    per_range = ranged.groupBy("__range", *keys).agg(*aggs)
+    across = Window.partitionBy(*keys).orderBy("__range") if keys else Window.orderBy("__range")
+    carried_cols = [F.max(f"__part_{k}").over(across.rowsBetween(Window.unboundedPreceding, -1))
+                    .alias(f"__carried_{k}") for k in before]
+    carried_cols += [F.min(f"__part_{k}").over(across.rowsBetween(1, Window.unboundedFollowing))
+                     .alias(f"__carried_{k}") for k in after]
+    names = [*before, *after]
+    carried = (per_range.select("__range", *[F.col(k).alias(f"__key_{k}") for k in keys], *carried_cols)
+                        .where(F.greatest(*[F.col(f"__carried_{k}").isNotNull() for k in names])
+                               if len(names) > 1 else F.col(f"__carried_{names[0]}").isNotNull()))
+    match = [F.col("__range") == F.col("__carried_range")]
+    match += [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in keys]
+    joined = out.join(F.broadcast(carried.withColumnRenamed("__range", "__carried_range")), match, "left")
+    results = {k: F.greatest(F.col(f"__local_{k}"), F.col(f"__carried_{k}")) for k in before}
+    results |= {k: F.least(F.col(f"__local_{k}"), F.col(f"__carried_{k}")) for k in after}
+    return joined.select(*df.columns, *[results[k].alias(k) for k in names])
+
+
+def max_before(df: DataFrame, value: str, order_by: Sequence[str], out: str,
+               partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the largest ``value`` among all rows strictly earlier in ``order_by`` order.
+
+    ``order_by`` must be unique per row.  No task holds more than one range of the order; see
+    ``ordered_extremes``.
+    """
+    return ordered_extremes(df, order_by, max_before={out: value}, partitions=partitions)

@@ -23,6 +23,7 @@ from tablewright.operators.constraints import (
 )
 from tablewright.operators.identity import assign_ids
 from tablewright.operators.mutate import adjust_prices, delete_where, update_where
+from tablewright.operators.ordered import ordered_extremes
 from tablewright.operators.rows import count_where, drop_copies, filter_eq, keyed_lookup
 from tablewright.operators.schema import conform_schema
 from tablewright.plans.common import (
@@ -205,6 +206,33 @@ def seat_clash_report(spark: SparkSession, root: str) -> DataFrame:
                 .where(F.col("confirmed") > 1))
 
 
+def overlapping_passenger_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Confirmed bookings whose flight overlaps another confirmed flight of the same passenger.
+
+    Booking checks neither a passenger's other flights nor their times, so one passenger can
+    hold seats on flights that are in the air together.  Take a passenger's confirmed bookings
+    in order of departure, then booking id: a booking clashes with an earlier one when it
+    departs before the latest arrival among the earlier ones, and with a later one when the
+    next departure comes before its own arrival.  Every booking of every such pair is listed,
+    without forming the pairs.  Bookings with an unknown flight, passenger or time are left out.
+    """
+    t = Tables(spark, root)
+    held = (t.distinct("bookings")
+             .where((F.col("status") == "Confirmed") & F.col("passenger_id").isNotNull())
+             .select("booking_id", "passenger_id", "flight_id"))
+    times = (t.raw("flights").where(F.col("departure_time").isNotNull() & F.col("arrival_time").isNotNull())
+              .select("flight_id", "departure_time", "arrival_time"))
+    trips = held.join(times, "flight_id")
+    scanned = ordered_extremes(trips, ["departure_time", "booking_id"], ["passenger_id"],
+                               max_before={"earlier_arrival": "arrival_time"},
+                               min_after={"next_departure": "departure_time"})
+    with_earlier = F.coalesce(F.col("departure_time") < F.col("earlier_arrival"), F.lit(False))
+    with_later = F.coalesce(F.col("next_departure") < F.col("arrival_time"), F.lit(False))
+    return (scanned.where(with_earlier | with_later)
+                   .select("passenger_id", "booking_id", "flight_id", "departure_time", "arrival_time",
+                           with_earlier.alias("clashes_with_earlier"), with_later.alias("clashes_with_later")))
+
+
 def approx_distinct_passengers_per_flight(spark: SparkSession, root: str,
                                           relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct passengers per flight (HyperLogLog++, about 1% standard error).
