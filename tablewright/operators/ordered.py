@@ -36,22 +36,28 @@ def ordered_extremes(df: DataFrame, order_by: Sequence[str], partition_by: Seque
     ranged = (df.repartitionByRange(n, *keys, *order).withColumn("__range", F.spark_partition_id())
                 .checkpoint(eager=True))
 
-    in_range = Window.partitionBy("__range", *keys).orderBy(*order)
+    # Both directions use a frame that grows from the first row, which Spark computes in one
+    # pass; a frame that ends at the last row is recomputed for every row.  "Later" rows are
+    # the earlier rows of the reversed order.
+    earlier = Window.partitionBy("__range", *keys).orderBy(*order) \
+                    .rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("__range", *keys).orderBy(*[F.col(c).desc() for c in order]) \
+                  .rowsBetween(Window.unboundedPreceding, -1)
     out = ranged
     for name, value in before.items():
-        out = out.withColumn(f"__local_{name}", F.max(value).over(
-            in_range.rowsBetween(Window.unboundedPreceding, -1)))
+        out = out.withColumn(f"__local_{name}", F.max(value).over(earlier))
     for name, value in after.items():
-        out = out.withColumn(f"__local_{name}", F.min(value).over(
-            in_range.rowsBetween(1, Window.unboundedFollowing)))
+        out = out.withColumn(f"__local_{name}", F.min(value).over(later))
 
     aggs = [F.max(v).alias(f"__part_{k}") for k, v in before.items()]
     aggs += [F.min(v).alias(f"__part_{k}") for k, v in after.items()]
     per_range = ranged.groupBy("__range", *keys).agg(*aggs)
-    across = Window.partitionBy(*keys).orderBy("__range") if keys else Window.orderBy("__range")
-    carried_cols = [F.max(f"__part_{k}").over(across.rowsBetween(Window.unboundedPreceding, -1))
+    forward = Window.partitionBy(*keys).orderBy("__range") if keys else Window.orderBy("__range")
+    backward = (Window.partitionBy(*keys).orderBy(F.col("__range").desc()) if keys
+                else Window.orderBy(F.col("__range").desc()))
+    carried_cols = [F.max(f"__part_{k}").over(forward.rowsBetween(Window.unboundedPreceding, -1))
                     .alias(f"__carried_{k}") for k in before]
-    carried_cols += [F.min(f"__part_{k}").over(across.rowsBetween(1, Window.unboundedFollowing))
+    carried_cols += [F.min(f"__part_{k}").over(backward.rowsBetween(Window.unboundedPreceding, -1))
                      .alias(f"__carried_{k}") for k in after]
     names = [*before, *after]
     carried = (per_range.select("__range", *[F.col(k).alias(f"__key_{k}") for k in keys], *carried_cols)
