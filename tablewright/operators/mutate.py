@@ -101,7 +101,8 @@ def insert_rows(table: DataFrame, rows: DataFrame, spec: TableSpec, ctx: WriteCo
             raise ValidationError(f"{spec.name}.{ident.name} is generated always; explicit ids refused")
     elif ident is not None:
         added = assign_ids(rows, ident.name, order_by or [c for c in rows.columns], last)
-        ctx = ctx.with_last_id(spec.name, last + rows.count())
+        # Counted from the checkpointed, numbered rows: no second pass over the input.
+        ctx = ctx.with_last_id(spec.name, last + added.count())
     inserted = conform_schema(apply_defaults(added, spec, ctx), spec, keep=carry)
     added = inserted.select(*spec.names)
     if check:
