@@ -15,16 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.session import local_path
 from tablewright.sources.tables import table_path
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Table ``name`` below ``root`` as a file stream; new files in it arrive as new input."""
-    schema = spark.read.parquet(table_path(root, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Table ``name`` below ``root`` as a file stream; new files of the table arrive as new input.
+
+    A table stored as a folder of part files is streamed from that folder.  A table stored as
+    one file is streamed from ``root`` with a filter on its file name, so files of other
+    tables in the same folder are not read.
+    """
+    path = table_path(root, name)
+    batch = spark.read.parquet(path)
+    files = batch.inputFiles()
+    single_file = len(files) == 1 and local_path(files[0]) == local_path(path)
+    reader = spark.readStream.schema(batch.schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)
 
 
 def read_folder_stream(spark: SparkSession, folder: str, schema: StructType,

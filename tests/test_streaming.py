@@ -7,6 +7,8 @@ with the batch job over the same rows.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import shutil
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -185,3 +187,17 @@ def test_lateness_flags_match_a_brute_force_scan(spark, scratch):
             expected[rid] = latest is not None and t < latest
             latest = t if latest is None else max(latest, t)
     assert flags == expected
+
+
+def test_table_streams_from_a_single_file_or_a_folder_of_parts(spark, scratch):
+    feed = spark.createDataFrame(_changes(), CHANGE_SCHEMA)
+    single, folder = f"{scratch}/single", f"{scratch}/folder"
+    feed.coalesce(1).write.parquet(f"{scratch}/staging")
+    staged = spark.read.parquet(f"{scratch}/staging").inputFiles()[0]
+    spark.read.parquet(staged).write.parquet(f"{folder}/product_changes.parquet")      # part files
+    os.makedirs(single)
+    shutil.copyfile(staged.removeprefix("file:"), f"{single}/product_changes.parquet")  # one file
+    expected = normalize_rows(audit_rows(feed).drop("stmt_seq").collect())
+    for root in (single, folder):
+        got = jobs.audit_stream(spark, root).drop("stmt_seq")
+        assert normalize_rows(got.collect()) == expected
