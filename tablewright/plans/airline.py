@@ -188,6 +188,22 @@ def airline_booking_counts(spark: SparkSession, root: str) -> DataFrame:
                  F.count(F.when(F.col("status") == "Confirmed", F.lit(1))).alias("confirmed")))
 
 
+def airline_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Confirmed bookings and their fares summed per airline of the booked flight.
+
+    A booking's fare is its flight's base price.  Bookings of unknown flights fall in the null
+    airline group; a null price adds nothing to the sum but the booking still counts.  The sum
+    is exact (``decimal(20,2)``) and combines map-side, so the busiest airline is spread over
+    many tasks.
+    """
+    t = Tables(spark, root)
+    b = t.distinct("bookings").where(F.col("status") == "Confirmed").select("booking_id", "flight_id")
+    priced = keyed_lookup(b, t.raw("flights"), "flight_id", "flight_id", ["airline_id", "base_price"])
+    return (priced.groupBy("airline_id")
+                  .agg(F.count(F.lit(1)).alias("confirmed"),
+                       F.sum("base_price").cast("decimal(20,2)").alias("revenue")))
+
+
 def category_booking_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bookings by the price category of the booked flight."""
     t = Tables(spark, root)
