@@ -34,7 +34,9 @@ def _img(name, price, desc="d", stock=1):
 
 def _changes():
     """A feed with copies, a late change and an update that logs nothing."""
-    at = lambda h: T0 + dt.timedelta(hours=h)
+    def at(h):
+        return T0 + dt.timedelta(hours=h)
+
     return [
         (1, 1, "INSERT", 4, None, _img("Lamp", "5.00"), at(1), "loader"),
         (2, 2, "UPDATE", 2, _img("Mega Gadget", "199.50"), _img("Mega Gadget", "210.00"), at(2), "price_bot"),
@@ -138,7 +140,9 @@ REQUEST_SCHEMA = "request_id bigint, passenger_id bigint, flight_id bigint, seat
 
 
 def test_stream_booking_ids_are_distinct_and_never_reused(spark, scratch):
-    at = lambda h: dt.datetime(2026, 3, 1) + dt.timedelta(hours=h)
+    def at(h):
+        return dt.datetime(2026, 3, 1) + dt.timedelta(hours=h)
+
     a = [(1, 1, 1, "1A", at(1)), (2, 2, 999, "1B", at(2)), (3, 3, 2, "123456", at(3))]
     b = [(1, 1, 1, "1A", at(1)), (4, 4, 2, "2A  ", at(4)), (5, None, None, None, at(0))]
     c = [(6, 5, 3, "3A", at(6)), (4, 4, 2, "2A  ", at(4))]
@@ -158,7 +162,9 @@ def test_stream_booking_ids_are_distinct_and_never_reused(spark, scratch):
 
 
 def test_hourly_counts_equal_batch_counts(spark, scratch):
-    at = lambda h, m=0: dt.datetime(2026, 3, 1) + dt.timedelta(hours=h, minutes=m)
+    def at(h, m=0):
+        return dt.datetime(2026, 3, 1) + dt.timedelta(hours=h, minutes=m)
+
     a = [(1, 1, 1, "1A", at(1, 5)), (2, 1, 1, "1A", at(1, 50)), (3, 1, 1, "1A", at(5))]
     b = [(1, 1, 1, "1A", at(1, 5)), (4, 1, 1, "1A", at(2, 10)), (5, 1, 1, "1A", at(60))]
     c = [(6, 1, 1, "1A", at(3)), (5, 1, 1, "1A", at(60))]
@@ -172,7 +178,9 @@ def test_hourly_counts_equal_batch_counts(spark, scratch):
 
 
 def test_lateness_flags_match_a_brute_force_scan(spark, scratch):
-    at = lambda h: dt.datetime(2026, 3, 1) + dt.timedelta(hours=h)
+    def at(h):
+        return dt.datetime(2026, 3, 1) + dt.timedelta(hours=h)
+
     batches = [[(1, 1, 1, "1A", at(5)), (2, 1, 1, "1A", at(3)), (3, 1, 1, "1A", at(6))],
                [(4, 1, 1, "1A", at(2)), (5, 1, 1, "1A", at(9))],
                [(6, 1, 1, "1A", at(9)), (7, 1, 1, "1A", at(1))]]
