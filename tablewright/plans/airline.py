@@ -170,7 +170,9 @@ def passenger_booking_counts(spark: SparkSession, root: str) -> DataFrame:
     passenger holding a large share of all bookings is spread over many tasks.
     """
     t = Tables(spark, root)
-    counts = (t.distinct("bookings").where(F.col("passenger_id").isNotNull())
+    known = (t.raw("bookings").where(F.col("passenger_id").isNotNull())
+              .select("booking_id", "passenger_id", "flight_id"))
+    counts = (drop_copies(known, "booking_id")
                .groupBy("passenger_id")
                .agg(F.count(F.lit(1)).alias("bookings"), F.countDistinct("flight_id").alias("flights")))
     out = t.raw("passengers").select("passenger_id").join(counts, "passenger_id", "left")
@@ -197,7 +199,8 @@ def airline_revenue(spark: SparkSession, root: str) -> DataFrame:
     many tasks.
     """
     t = Tables(spark, root)
-    b = t.distinct("bookings").where(F.col("status") == "Confirmed").select("booking_id", "flight_id")
+    b = drop_copies(t.raw("bookings").where(F.col("status") == "Confirmed").select("booking_id", "flight_id"),
+                    "booking_id")
     priced = keyed_lookup(b, t.raw("flights"), "flight_id", "flight_id", ["airline_id", "base_price"])
     return (priced.groupBy("airline_id")
                   .agg(F.count(F.lit(1)).alias("confirmed"),
@@ -233,9 +236,9 @@ def overlapping_passenger_bookings(spark: SparkSession, root: str) -> DataFrame:
     without forming the pairs.  Bookings with an unknown flight, passenger or time are left out.
     """
     t = Tables(spark, root)
-    held = (t.distinct("bookings")
-             .where((F.col("status") == "Confirmed") & F.col("passenger_id").isNotNull())
-             .select("booking_id", "passenger_id", "flight_id"))
+    held = drop_copies(t.raw("bookings")
+                        .where((F.col("status") == "Confirmed") & F.col("passenger_id").isNotNull())
+                        .select("booking_id", "passenger_id", "flight_id"), "booking_id")
     times = (t.raw("flights").where(F.col("departure_time").isNotNull() & F.col("arrival_time").isNotNull())
               .select("flight_id", "departure_time", "arrival_time"))
     trips = held.join(times, "flight_id")
@@ -509,8 +512,9 @@ def booking_status_spellings(spark: SparkSession, root: str) -> DataFrame:
     The allowed-values rule rejects ``confirmed`` and ``Cancelled `` like any unknown status;
     this lists them with the allowed spelling, so a load can correct them instead.
     """
-    b = Tables(spark, root).distinct("bookings").select("booking_id", "status")
-    return allowed_spellings(b, "status", BOOKING_STATUSES, "allowed_status")
+    b = Tables(spark, root).raw("bookings").select("booking_id", "status")
+    found = allowed_spellings(b, "status", BOOKING_STATUSES, "allowed_status")
+    return drop_copies(found, "booking_id")
 
 
 def bookings_per_day(spark: SparkSession, root: str) -> DataFrame:
