@@ -39,10 +39,10 @@ def ordered_extremes(df: DataFrame, order_by: Sequence[str], partition_by: Seque
     # Both directions use a frame that grows from the first row, which Spark computes in one
     # pass; a frame that ends at the last row is recomputed for every row.  "Later" rows are
     # the earlier rows of the reversed order.
-    earlier = Window.partitionBy("__range", *keys).orderBy(*order) \
-                    .rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy("__range", *keys).orderBy(*[F.col(c).desc() for c in order]) \
-                  .rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (Window.partitionBy("__range", *keys).orderBy(*order)
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    later = (Window.partitionBy("__range", *keys).orderBy(*[F.col(c).desc() for c in order])
+                   .rowsBetween(Window.unboundedPreceding, -1))
     out = ranged
     for name, value in before.items():
         out = out.withColumn(f"__local_{name}", F.max(value).over(earlier))
