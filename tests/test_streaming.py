@@ -209,3 +209,34 @@ def test_table_streams_from_a_single_file_or_a_folder_of_parts(spark, scratch):
     for root in (single, folder):
         got = jobs.audit_stream(spark, root).drop("stmt_seq")
         assert normalize_rows(got.collect()) == expected
+
+
+def test_upsert_stream_refolds_reinserted_products_across_batches(spark, scratch):
+    products = seeds.products(spark)
+
+    def at(h):
+        return T0 + dt.timedelta(hours=h)
+
+    changes = [
+        (11, 1, "DELETE", 1, _img("Super Widget", "29.99"), None, at(1), "admin"),
+        (12, 2, "INSERT", 1, None, _img("Super Widget II", "31.00"), at(2), "loader"),
+        (13, 3, "UPDATE", 1, _img("Super Widget II", "31.00"), _img("Super Widget II", "33.00"), at(3), "price_bot"),
+        (14, 4, "DELETE", 1, _img("Super Widget II", "33.00"), None, at(4), "admin"),
+        (15, 5, "INSERT", 1, None, _img("Super Widget III", "35.00"), at(5), "loader"),
+        (16, 6, "INSERT", 9, None, _img("Bolt", "0.10"), at(6), "loader"),
+        (17, 7, "INSERT", 9, None, _img("Bolt again", "0.20"), at(7), "loader"),   # ignored: row present
+        (18, 8, "UPDATE", 2, _img("Mega Gadget", "199.50"), _img("Mega Gadget", "205.00"), at(8), "price_bot"),
+    ]
+    by_id = {c[0]: c for c in changes}
+    batches = [[by_id[11], by_id[15], by_id[17]],             # the re-insert arrives before its delete
+               [by_id[12], by_id[16], by_id[18]],
+               [by_id[14], by_id[13], by_id[15]]]             # the last delete arrives last, with a copy
+    src = _stream_in(spark, scratch, batches, CHANGE_SCHEMA)
+    schema = spark.read.parquet(f"{src}/part000").schema
+    _run_in_two_sessions(lambda: jobs.upsert_query(products, read_folder_stream(spark, src, schema, 1),
+                                                   f"{scratch}/table", f"{scratch}/ck"))
+    got = read_current(spark, f"{scratch}/table", "products")
+    batch = fold_changes(products, spark.createDataFrame(changes, CHANGE_SCHEMA), "product_id", PRODUCT_VALUES)
+    assert normalize_rows(got.collect()) == normalize_rows(batch.select(*got.columns).collect())
+    names = {r["product_id"]: r["name"] for r in got.collect()}
+    assert names[1] == "Super Widget III" and names[9] == "Bolt"
