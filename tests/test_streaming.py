@@ -1,4 +1,4 @@
-"""Streams fed file by file, stopped and restarted, with copies and late rows.
+"""Streams fed file by file, stopped and restarted, with copies and late rows; feed reports.
 
 Each test writes its own small input files, one micro-batch per file, and compares the sink
 with the batch job over the same rows.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 import seeds
 from tablewright.operators.audit import audit_rows
 from tablewright.operators.changes import fold_changes
-from tablewright.plans.inventory import PRODUCT_VALUES
+from tablewright.plans.inventory import PRODUCT_VALUES, stock_change_history
 from tablewright.plans.compare import normalize_rows
 from tablewright.sources.datasets import read_current
 from tablewright.streaming import jobs
@@ -240,3 +240,22 @@ def test_upsert_stream_refolds_reinserted_products_across_batches(spark, scratch
     assert normalize_rows(got.collect()) == normalize_rows(batch.select(*got.columns).collect())
     names = {r["product_id"]: r["name"] for r in got.collect()}
     assert names[1] == "Super Widget III" and names[9] == "Bolt"
+
+
+def test_stock_changes_are_read_from_the_feed_once_each(spark, scratch):
+    def at(h):
+        return T0 + dt.timedelta(hours=h)
+
+    feed = [
+        (21, 1, "UPDATE", 2, _img("Gear", "1.00", stock=5), _img("Gear", "1.00", stock=3), at(1), "stock_bot"),
+        (21, 1, "UPDATE", 2, _img("Gear", "1.00", stock=5), _img("Gear", "1.00", stock=3), at(1), "stock_bot"),
+        (22, 2, "UPDATE", 2, _img("Gear", "1.00", stock=3), _img("Gear", "2.00", stock=3), at(2), "price_bot"),
+        (23, 3, "UPDATE", 3, _img("Cog", "4.00", stock=None), _img("Cog", "4.00", stock=7), at(3), "stock_bot"),
+        (24, 4, "INSERT", 8, None, _img("Nut", "0.50", stock=9), at(4), "loader"),
+    ]
+    root = f"{scratch}/tables"
+    spark.createDataFrame(feed, CHANGE_SCHEMA).coalesce(1).write.parquet(f"{root}/product_changes.parquet")
+    got = {(r["product_id"], r["stmt_seq"]): (r["old_stock"], r["new_stock"], r["delta"])
+           for r in stock_change_history(spark, root).collect()}
+    assert got == {(2, 1): (5, 3, -2), (3, 3): (None, 7, None)}
+    assert stock_change_history(spark, root).count() == 2
