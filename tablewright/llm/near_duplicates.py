@@ -9,6 +9,7 @@ full shingle sets, so no two texts are linked by chance.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,9 +22,15 @@ from tablewright.llm.components import connected_components
 from tablewright.llm.tables import stored
 from tablewright.sources.tables import read_table
 
-#: A signature has CHUNKS chunks of PLACES numbers of 8 bits.  Signatures that differ in fewer than
-#: 2 * CHUNKS of the 40 places always become candidates.
+#: The indexed part of a signature has CHUNKS chunks of PLACES numbers of 8 bits.  Signatures that
+#: differ in fewer than 2 * CHUNKS of these 40 places always become candidates.
 CHUNKS, PLACES = 8, 5
+#: Further numbers, eight to a 64-bit integer, only tell how similar two candidates are.
+EXTRA = 11
+#: Groups of up to this many rows are compared row by row before any text is read.
+SMALL = 16
+#: Shingles that a task holds at once when it compares groups.
+TILE = 2_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,16 +53,27 @@ def shingle_hashes(text: str | None, size: int) -> np.ndarray:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The chunks of a set's signature as 64-bit integers, 8 bits for each place."""
+    """A set's signature as 64-bit integers, the chunks first, 8 bits for each place."""
+    count = CHUNKS * PLACES + EXTRA * 8
     random = np.random.default_rng(7)
-    factors = random.integers(0, 1 << 63, CHUNKS * PLACES, np.uint64) * np.uint64(2) + np.uint64(1)
-    least = np.full(CHUNKS * PLACES, np.iinfo(np.uint64).max)
+    factors = random.integers(0, 1 << 63, count, np.uint64) * np.uint64(2) + np.uint64(1)
+    least = np.full(count, np.iinfo(np.uint64).max)
     for start in range(0, len(shingles), 4096):
         part = shingles[start:start + 4096]
         least = np.minimum(least, (part * factors[:, None]).min(axis=1))
-    places = ((least * _MIX) >> np.uint64(56)).reshape(CHUNKS, PLACES)
-    return (places << (np.arange(PLACES, dtype=np.uint64) * np.uint64(8))).sum(
-        axis=1, dtype=np.uint64).astype(np.int64)
+    places = ((least * _MIX) >> np.uint64(56)).astype(np.uint8)
+    chunks = np.zeros((CHUNKS, 8), np.uint8)
+    chunks[:, :PLACES] = places[:CHUNKS * PLACES].reshape(CHUNKS, PLACES)
+    return np.concatenate([chunks.ravel(), places[CHUNKS * PLACES:]]).view("<i8")
+
+
+def furthest(percent: int) -> int:
+    """Places in which the signatures of sets at the threshold differ at most.
+
+    This lies 4.5 standard deviations above the average: one such pair in 100,000 differs in more.
+    """
+    places, share = CHUNKS * PLACES + EXTRA * 8, percent / 100
+    return math.ceil(places * (1 - share) + 4.5 * math.sqrt(places * share * (1 - share)))
 
 
 def sign_documents(docs: DataFrame, size: int) -> DataFrame:
@@ -85,36 +103,74 @@ def index_entries() -> Column:
         for chunk in range(CHUNKS) for place in range(PLACES)))
 
 
-def confirm_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose shingle sets share ``percent`` of their union or more.
+def find_links(members: DataFrame, visitors: DataFrame, texts: DataFrame, size: int,
+               percent: int) -> DataFrame:
+    """Links (a, b) between the visitors and the members of each arena.
 
-    ``a``'s text goes to a task once for many partners; partners of a document with very many are
-    dealt over tasks.  Texts are read one after another, so a task holds one set at a time.
+    ``members`` and ``visitors`` have ``arena`` and ``id``.  The members of an arena are linked
+    with each other already, so a visitor's first link is enough: it tries the members by the
+    distance of their signatures, nearest first, and only one that links with none tries all that
+    are near enough.  Large arenas are cut into tiles of ``TILE`` shingles from each side.
     """
-    slices = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pairs.select("a", F.pmod(F.xxhash64("b"), F.lit(slices)).alias("slice"), "b")
-    rows = (dealt.select("a", "slice", F.lit(None).cast("long").alias("b"), F.col("a").alias("id"))
-            .distinct().union(dealt.withColumn("id", F.col("b"))).join(texts, "id"))
+    def sides(rows: DataFrame, own: str, other: str, sizes: DataFrame) -> DataFrame:
+        cut = F.pmod(F.xxhash64("id"), F.col(own)).cast("int")
+        return rows.join(sizes, "arena").select(
+            "arena", "id", cut.alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
+
+    def tiles(rows: DataFrame, name: str) -> DataFrame:
+        return rows.join(texts.select("id", "n"), "id").groupBy("arena").agg(
+            F.ceil(F.sum("n") / TILE).cast("int").alias(name))
+
+    far = furthest(percent)
+    sizes = stored(tiles(members, "chunk").join(tiles(visitors, "slice"), "arena"), "tiles")
+    columns = ["arena", "chunk", "slice", "visits", "id"]
+    rows = (sides(members, "chunk", "slice", sizes).withColumn("visits", F.lit(False))
+            .select(columns).union(sides(visitors, "slice", "chunk", sizes)
+                                   .withColumn("visits", F.lit(True)).select(columns)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base = np.empty(0, np.uint64)
+        tile, ids, sets, signs, table = None, [], [], [], None
         for batch in batches:
             found = []
-            for a, b, text in zip(*(batch.column(n) for n in ("a", "b", "text")), strict=True):
-                own = shingle_hashes(text.as_py(), size)
-                if not b.is_valid:
-                    base = own
+            data = batch.to_pydict()
+            for *now, visits, one, text, sign in zip(*data.values(), strict=True):
+                if now != tile:
+                    tile, ids, sets, signs, table = now, [], [], [], None
+                own = shingle_hashes(text, size)
+                places = np.array(sign, np.int64).view(np.uint8)
+                if not visits:
+                    ids.append(one)
+                    sets.append(own)
+                    signs.append(places)
                     continue
-                shared = len(np.intersect1d(base, own, assume_unique=True))
-                if 100 * shared >= percent * (len(base) + len(own) - shared):
-                    found.append((a.as_py(), b.as_py()))
+                if table is None:
+                    table = np.array(signs), np.array([len(x) for x in sets])
+                apart = (table[0] != places).sum(axis=1)
+                fits = ((apart <= far) & (100 * np.minimum(table[1], len(own))
+                                          >= percent * np.maximum(table[1], len(own))))
+                near = np.flatnonzero(fits)
+                for k in near[apart[near].argsort(kind="stable")]:
+                    shared = count_shared(sets[k], own)
+                    if 100 * shared >= percent * (len(sets[k]) + len(own) - shared):
+                        found.append((ids[k], one))
+                        break
             yield pa.RecordBatch.from_arrays(
                 [pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)],
                 names=["a", "b"])
 
-    return (rows.repartition("a", "slice")
-            .sortWithinPartitions("a", "slice", F.col("b").asc_nulls_first())
-            .select("a", "b", "text").mapInArrow(compare, "a long, b long"))
+    return (rows.join(texts, "id").repartition("arena", "chunk", "slice")
+            .sortWithinPartitions("arena", "chunk", "slice", "visits")
+            .select(*columns, "text", "signature").mapInArrow(compare, "a long, b long"))
+
+
+def count_shared(one: np.ndarray, other: np.ndarray) -> int:
+    """Members that two sorted sets have in common."""
+    if len(one) > len(other):
+        one, other = other, one
+    at = np.searchsorted(other, one)
+    at[at == len(other)] = 0
+    return int((other[at] == one).sum())
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -126,9 +182,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     with nothing; other columns are ignored; an empty table stays empty.
 
     Texts with equal sets are one class from the start, however many there are.  First every class
-    is compared with the smallest one under each of its index entries.  Only entries whose classes
-    are then still in different groups are searched pair by pair, and only between groups, so a
-    large group of near copies doesn't bring out all its pairs, and no link between groups is lost.
+    is compared with the smallest one under each of its index entries.  Where classes under an entry
+    are then still in different groups, those of the smaller group are held against the larger one
+    as a whole.  So no link between groups is lost, and no table lists the pairs within a group.
     """
     signed = stored(sign_documents(docs, size), "signed")
     classes = stored(signed.filter("n_shingles > 0").groupBy("set_hash").agg(
@@ -140,32 +196,40 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     crowded = stored(entries.groupBy("entry").agg(F.min("id").alias("low"), F.max("id").alias("top"))
                      .filter("low < top").select("entry", "low"), "crowded")
     shared = stored(entries.join(crowded, "entry"), "shared")
-    found = shared.select("id").distinct()
-    texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(
-        stored(found, "found"), "id", "left_semi"), "texts")
-    sizes = classes.select("id", "n", "signature")
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        """Pairs whose sizes and signatures allow the similarity asked for."""
-        both = (pairs.join(sizes.toDF("a", "n_a", "signature_a"), "a")
-                .join(sizes.toDF("b", "n_b", "signature_b"), "b"))
-        return both.filter((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-                           & (places_apart("signature_a", "signature_b") <= 22)).select("a", "b")
-
-    stars = stored(alike(shared.filter("low < id").select(F.col("low").alias("a"), F.col("id")
-                                                          .alias("b")).distinct()), "stars")
-    links = stored(confirm_pairs(stars, texts, size, percent), "confirmed")
+    found = stored(shared.select("id").distinct(), "found")
+    signs = classes.select("id", "n", "signature")
+    texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(found, "id", "left_semi")
+                   .join(signs, "id"), "texts")
+    signs = texts.select("id", "n", "signature")
+
+    stars = (shared.filter("low < id").select(F.col("low").alias("arena"), "id").distinct()
+             .join(signs, "id").join(signs.toDF("arena", "n_low", "signature_low"), "arena")
+             .filter(alike("n", "signature", "n_low", "signature_low", percent)))
+    stars = stored(stars.select("arena", "id"), "stars")
+    centres = stars.select("arena", F.col("arena").alias("id")).distinct()
+    links = stored(find_links(centres, stars, texts, size, percent), "star_links")
     groups = stored(connected_components(links), "groups")
+
     placed = shared.join(groups, "id", "left").select(
         "entry", "id", F.coalesce("component", "id").alias("group"))
     split = stored(placed.groupBy("entry").agg(F.min("group").alias("low"), F.max("group").alias(
         "top")).filter("low < top").select("entry"), "split")
     open_rows = stored(placed.join(split, "entry"), "open")
-    across = (open_rows.toDF("entry", "a", "group_a").join(open_rows.toDF("entry", "b", "group_b"),
-                                                           "entry")
-              .filter("group_a <> group_b and a < b").select("a", "b").distinct())
-    rest = stored(alike(across.join(stars, ["a", "b"], "left_anti")), "across")
-    links = links.union(confirm_pairs(rest, texts, size, percent))
+    members = stored(open_rows.select(F.col("group").alias("arena"), "id").distinct(), "members")
+    # Of two groups under an entry, the rows of the smaller one visit the larger one.
+    ranks = stored(members.groupBy("arena").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.col("arena").alias("group"), F.struct("rows", "arena").alias("rank")), "ranks")
+    guests = open_rows.join(ranks, "group").join(signs, "id")
+    small = F.col("rank.rows") <= SMALL
+    hosts = guests.filter(small).select("entry", "rank", "n", "signature").union(
+        open_rows.join(ranks.filter(~small), "group").select(
+            "entry", "rank", F.lit(None), F.lit(None)).distinct()).toDF(
+        "host_entry", "host_rank", "host_n", "host_signature")
+    visitors = stored(guests.join(hosts, (F.col("entry") == F.col("host_entry")) & (
+        F.col("rank") < F.col("host_rank")) & (F.col("host_n").isNull() | alike(
+            "n", "signature", "host_n", "host_signature", percent)))
+        .select(F.col("host_rank.arena").alias("arena"), "id").distinct(), "visitors")
+    links = links.union(find_links(members, visitors, texts, size, percent))
     groups = stored(connected_components(links), "groups")
 
     named = stored(classes.join(groups, "id", "left").select(
@@ -176,15 +240,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         (F.col("doc_id") == component).alias("kept"))
 
 
+def alike(n: str, signature: str, other_n: str, other_signature: str, percent: int) -> Column:
+    """Whether two sets can share ``percent`` of their union, by their sizes and signatures."""
+    return ((100 * F.least(n, other_n) >= percent * F.greatest(n, other_n))
+            & (places_apart(signature, other_signature) <= furthest(percent)))
+
+
 def places_apart(a: str, b: str) -> Column:
     """In how many places two signatures differ."""
-    def differ(chunk: int) -> Column:
-        bits = F.element_at(a, chunk).bitwiseXOR(F.element_at(b, chunk))
+    def differ(part: int) -> Column:
+        bits = F.element_at(a, part).bitwiseXOR(F.element_at(b, part))
         for step in (4, 2, 1):
             bits = bits.bitwiseOR(F.shiftright(bits, step))
-        return F.bit_count(bits.bitwiseAND(F.lit(0x0101010101)))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
 
-    return sum((differ(chunk) for chunk in range(2, CHUNKS + 1)), differ(1))
+    return sum((differ(part) for part in range(2, CHUNKS + EXTRA + 1)), differ(1))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
