@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.spans import find_spans
+from tablewright.llm.spans import ALPHANUMERIC, contains_any, find_spans
 from tablewright.sources.tables import read_table
 
 #: Characters of a word: digits, letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+GAP = "[" + "".join(f"\\x{code:02X}" for code in range(128)
+                    if chr(code) not in ALPHANUMERIC) + "]+"
 #: Phrases that always count, with their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2",
            "cc by nc": "cc-by-nc"}
@@ -35,22 +36,30 @@ NAMES = [
     ("bsd", "bsd", "bsd"),
     ("isc", "isc", "isc"),
     ("zlib", "zlib", "zlib(~libpng)?"),
-    ("gpl-2", "g", "(gnu~general~public(~license)?|gpl)~?(version~|v)?2(\\.0)?"),
-    ("gpl-3", "g", "(gnu~general~public(~license)?|gpl)~?(version~|v)?3(\\.0)?"),
-    ("gpl", "g", "(gnu~general~public|gnu~gpl|gpl)"),
-    ("lgpl-2.1", "l", "(gnu~(lesser|library)~general~public(~license)?|lgpl)~?(version~|v)?2\\.1"),
-    ("lgpl-3", "l", "(gnu~lesser~general~public(~license)?|lgpl)~?(version~|v)?3(\\.0)?"),
-    ("lgpl", "l", "(gnu~lesser~general~public|gnu~lgpl|lgpl)"),
-    ("agpl-3", "a", "(gnu~affero~general~public(~license)?|agpl)~?(version~|v)?3(\\.0)?"),
-    ("agpl", "a", "(gnu~affero~general~public|agpl)"),
-    ("gfdl", "doc", "(gnu~free~documentation|gfdl)"),
-    ("mpl-1.1", "m", "(mozilla~public(~license)?|mpl)~?(version~|v)?1\\.1"),
-    ("mpl-2", "m", "(mozilla~public(~license)?|mpl)~?(version~|v)?2(\\.0)?"),
-    ("epl-1", "e", "(eclipse~public(~license)?|epl)~?(version~|v)?1(\\.0)?"),
-    ("epl-2", "e", "(eclipse~public(~license)?|epl)~?(version~|v)?2(\\.0)?"),
+    ("gpl-2", "gnu", "gnu~general~public(~license)?~(version~|v)?2(\\.0)?"),
+    ("gpl-2", "gpl", "gpl~?(version~|v)?2(\\.0)?"),
+    ("gpl-3", "gnu", "gnu~general~public(~license)?~(version~|v)?3(\\.0)?"),
+    ("gpl-3", "gpl", "gpl~?(version~|v)?3(\\.0)?"),
+    ("gpl", "gnu", "gnu~(general~public|gpl)"),
+    ("gpl", "gpl", "gpl"),
+    ("lgpl-2.1", "gnu", "gnu~(lesser|library)~general~public(~license)?~(version~|v)?2\\.1"),
+    ("lgpl-2.1", "lgpl", "lgpl~?(version~|v)?2\\.1"),
+    ("lgpl-3", "lesser", "gnu~lesser~general~public(~license)?~(version~|v)?3(\\.0)?"),
+    ("lgpl-3", "lgpl", "lgpl~?(version~|v)?3(\\.0)?"),
+    ("lgpl", "lesser", "gnu~lesser~general~public"),
+    ("lgpl", "lgpl", "(gnu~)?lgpl"),
+    ("agpl-3", "affero", "gnu~affero~general~public(~license)?~(version~|v)?3(\\.0)?"),
+    ("agpl-3", "agpl", "agpl~?(version~|v)?3(\\.0)?"),
+    ("agpl", "affero", "gnu~affero~general~public"),
+    ("agpl", "agpl", "agpl"),
+    ("gfdl", "gnu free doc", "gnu~free~documentation"),
+    ("mpl-1.1", "mozilla", "mozilla~public(~license)?~(version~|v)?1\\.1"),
+    ("mpl-2", "mozilla", "mozilla~public(~license)?~(version~|v)?2(\\.0)?"),
+    ("epl-1", "eclipse", "eclipse~public(~license)?~(version~|v)?1(\\.0)?"),
+    ("epl-2", "eclipse", "eclipse~public(~license)?~(version~|v)?2(\\.0)?"),
     ("cddl", "cddl", "cddl(~1\\.[01])?"),
     ("cpl-1", "common", "common~public(~license)?(~(version~|v)?1(\\.0)?)?"),
-    ("eupl", "eu", "(european~union~public|eupl)(~license)?(~(version~|v)?1\\.[12])?"),
+    ("eupl", "eupl", "eupl(~(version~|v)?1\\.[12])?"),
     ("artistic-1", "artistic", "artistic(~license)?~(version~|v)?1(\\.0)?"),
     ("artistic-2", "artistic", "artistic(~license)?~(version~|v)?2(\\.0)?"),
     ("python-2", "python", "(python~software~foundation|psf|python)(~license)?~(version~|v)?2"),
@@ -61,14 +70,16 @@ NAMES = [
     ("wtfpl", "wtfpl", "wtfpl"),
     ("cc0", "cc0", "cc0(~1\\.0)?"),
     ("cc0", "creative", "creative~commons~zero"),
-    ("cc-by-nc-nd", "nc", "(cc~by|creative~commons~attribution)~(nc|non~?commercial)~(nd|no~?deriv\\w+)"),
-    ("cc-by-nc-sa", "nc", "(cc~by|creative~commons~attribution)~(nc|non~?commercial)~(sa|share~?alike)"),
-    ("cc-by-nc", "nc", "cc~by~nc"),
+    ("cc-by-nc-nd", "cc", "cc~by~nc~nd"),
+    ("cc-by-nc-sa", "cc", "cc~by~nc~sa"),
+    ("cc-by-nc", "cc", "cc~by~nc"),
     ("cc-by-nc", "commercial", "creative~commons~attribution~non~?commercial"),
-    ("cc-by-nd", "nd", "(cc~by~nd|creative~commons~attribution~no~?deriv\\w+)"),
-    ("cc-by-sa", "sa", "(cc~by~sa|creative~commons~attribution~share~?alike)"),
-    ("cc-by", "by", "(cc~by|creative~commons~attribution)"),
-    ("odbl", "od", "(open~(data~commons~)?database|odbl)"),
+    ("cc-by-nd", "cc", "cc~by~nd"),
+    ("cc-by-sa", "cc", "cc~by~sa"),
+    ("cc-by-sa", "creative", "creative~commons~attribution~share~?alike"),
+    ("cc-by", "cc", "cc~by"),
+    ("cc-by", "creative", "creative~commons~attribution"),
+    ("odbl", "database", "open~(data~commons~)?database"),
     ("ofl-1.1", "font", "(sil~)?open~font(~license)?(~(version~|v)?1\\.1)?"),
     ("postgresql", "postgresql", "postgresql"),
     ("openssl", "openssl", "openssl"),
@@ -87,7 +98,8 @@ FORMS = [
     (5, 0.7, "terms", "(under|subject~to)~(the~)?(terms|conditions)~of~(the~)?@"),
 ]
 #: Texts without any of these words can't match a rule.
-GATE = r"(?i)licen[sc]e|spdx|released|distributed|published|available|terms|conditions"
+GATE = ["license", "licence", "spdx", "released", "distributed", "published", "available", "terms",
+        "conditions"]
 
 
 def signature_rules() -> list[tuple[int, float, str, str, str, str]]:
@@ -98,26 +110,36 @@ def signature_rules() -> list[tuple[int, float, str, str, str, str]]:
             for priority, certainty, form_keyword, form in FORMS for label, keyword, name in NAMES]
 
 
+def count_words(text: Column) -> Column:
+    """Words in a text, from the pieces between gaps less an empty one at either end."""
+    def inner(pieces: Column) -> Column:
+        ends = (F.get(pieces, F.lit(0)) == "").cast("int") + (
+            F.element_at(pieces, -1) == "").cast("int")
+        return F.greatest(F.size(pieces) - ends, F.lit(0))
+
+    return F.get(F.transform(F.array(F.split(text, GAP)), inner), F.lit(0)).cast("bigint")
+
+
 def phrase_places(text: Column, phrase: str) -> Column:
     """How often a phrase's words stand together, and the first and last word they start at."""
     words = phrase.split()
     pattern = f"(?i)(?<!{WORD})" + GAP.join(words) + f"(?!{WORD})"
     around = F.split(text, pattern)
-    first = F.regexp_count(F.get(around, F.lit(0)), F.lit(WORD + "+"))
-    after = F.regexp_count(F.element_at(around, -1), F.lit(WORD + "+"))
+    first = count_words(F.get(around, F.lit(0)))
+    after = count_words(F.element_at(around, -1))
     count = F.size(around) - 1
-    return F.when(text.rlike(pattern), F.struct(
-        count.cast("bigint").alias("n"), first.cast("bigint").alias("first"),
-        (F.col("n_words") - after - len(words)).cast("bigint").alias("last")))
+    return F.when(F.contains("low", F.lit(max(words, key=len))) & text.rlike(pattern), F.struct(
+        count.cast("bigint").alias("n"), first.alias("first"),
+        (F.col("n_words") - after - len(words)).alias("last")))
 
 
-def rule_hits(text: Column) -> Column:
+def rule_hits(text: Column, low: Column) -> Column:
     """Detections of all rules whose keywords are in the text, without those inside better ones."""
-    low = F.lower(text)
     rules = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(
         ("priority", "certainty", "label", "keyword", "form", "pattern"), rule, strict=True)))
         for rule in signature_rules()))
-    active = F.filter(rules, lambda rule: F.contains(low, rule.keyword) & F.contains(low, rule.form))
+    active = F.filter(rules, lambda rule: F.contains(low, rule.keyword) & F.contains(low, rule.form)
+                      & F.regexp(text, rule.pattern))
     hits = F.flatten(F.transform(active, lambda rule: F.transform(
         find_spans(text, rule.pattern), lambda span: F.struct(
             span.start.alias("start"), span.end.alias("end"), rule.priority.alias("priority"),
@@ -143,12 +165,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     or empty text has no words and no labels.  Other columns are ignored, repeated rows alike.
     """
     text = F.col("text")
-    counted = docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text")).withColumn(
-        "n_words", F.regexp_count("text", F.lit(WORD + "+")).cast("bigint"))
+    counted = docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text")).select(
+        "doc_id", "text", F.lower("text").alias("low"), count_words(text).alias("n_words"))
     found = counted.select(
         "doc_id", "n_words", *(phrase_places(text, phrase).alias(f"phrase_{k}")
                                for k, phrase in enumerate(PHRASES)),
-        F.when(text.rlike(GATE), rule_hits(text)).alias("hits"))
+        F.when(contains_any(F.col("low"), GATE), rule_hits(text, F.col("low"))).alias("hits"))
     phrases = [f"phrase_{k}" for k in range(len(PHRASES))]
     base = F.filter(F.array(*(F.when(F.col(name).isNotNull(), F.lit(label))
                               for name, label in zip(phrases, PHRASES.values(), strict=True))),

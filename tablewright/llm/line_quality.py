@@ -10,33 +10,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.spans import contains_any
 from tablewright.sources.tables import read_table
 
-WORD = r"[^\x20\x09-\x0D]+"
+#: Words end at ASCII white space.
+WORD = r"\S+"
 SYMBOL = r"[#*$%&|<>]"
 #: A line is a sentence if it ends in one of these, closing quotes and brackets aside.
 SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*[\x20\x09-\x0D]*$"""
 #: Separators between links.  A line with three or more, one for every five words, is navigation.
-SEPARATOR = r"(?<=[\x20\x09])[|>»·•/][\x20\x09]"
-BOILERPLATE = (r"(?i)\b(accept (all )?cookies|we use cookies|enable javascript|privacy policy"
-               r"|terms of (use|service)|all rights reserved|sign up for our|subscribe to our"
-               r"|click here to|back to top|skip to (main )?content)\b")
+SEPARATORS = [" | ", " > ", " » ", " · ", " • ", " / "]
+BOILERPLATE = [
+    "accept cookies", "accept all cookies", "we use cookies", "enable javascript",
+    "privacy policy", "terms of use", "terms of service", "all rights reserved",
+    "sign up for our", "subscribe to our", "click here to", "back to top", "skip to content",
+    "skip to main content",
+]
 
 
 def bad_line(line: Column) -> Column:
     """Whether a line breaks one of the rules."""
-    words = F.regexp_count(line, F.lit(WORD))
-    links = F.regexp_count(line, F.lit(SEPARATOR))
-    return (~line.rlike(SENTENCE_END) | ((links >= 3) & (links * 5 >= words))
-            | ((words < 40) & line.rlike(BOILERPLATE))
-            | (F.regexp_count(line, F.lit(SYMBOL)) * 5 > words * 2))
+    words = F.size(F.split(line, " "))
+    links = sum(((F.length(line) - F.length(F.replace(line, F.lit(mark), F.lit(""))))
+                 / len(mark) for mark in SEPARATORS), F.lit(0))
+    return (~F.substring(line, -8, 8).rlike(SENTENCE_END)
+            | (contains_any(line, SEPARATORS) & (links >= 3) & (links * 5 >= words))
+            | ((F.length(line) < 300) & contains_any(F.lower(line), BOILERPLATE))
+            | (line.rlike(SYMBOL) & (F.regexp_count(line, F.lit(SYMBOL)) * 5 > words * 2)))
 
 
 def repeated_words(words: Column) -> Column:
     """Words that lie in a three-word window which the text has twice or more."""
-    windows = F.slice(F.transform(words, lambda word, k: F.struct(
-        F.xxhash64(word, F.get(words, k + 1), F.get(words, k + 2)).alias("window"),
-        k.alias("at"))), F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
+    def windows(one: Column) -> Column:
+        """Hashes of three neighbours each, from the hashes of single words."""
+        count = F.greatest(F.size(one) - 2, F.lit(0))
+        first, second, third = (F.slice(one, F.lit(k), count) for k in (1, 2, 3))
+        return F.zip_with(F.zip_with(first, second, lambda a, b: F.xxhash64(a, b)), third,
+                          lambda a, b: F.xxhash64(a, b))
 
     def again(ordered: Column) -> Column:
         """Places of the windows that stand beside an equal one in the sorted list."""
@@ -55,10 +65,12 @@ def repeated_words(words: Column) -> Column:
         """``use(value)``, with ``value`` computed once."""
         return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    return bind(windows, lambda found: F.when(
-        F.size(F.array_distinct(F.transform(found, lambda one: one.window))) == F.size(found),
-        F.lit(0)).otherwise(bind(F.sort_array(found), lambda ordered: bind(
-            again(ordered), covered))))
+    single = F.transform(words, lambda word: F.xxhash64(word))
+    return bind(bind(single, windows), lambda found: F.when(
+        F.size(F.array_distinct(found)) == F.size(found), F.lit(0)).otherwise(bind(
+            F.sort_array(F.transform(found, lambda window, k: F.struct(
+                window.alias("window"), k.alias("at")))),
+            lambda ordered: bind(again(ordered), covered))))
 
 
 def clean_lines(docs: DataFrame, least_kept: float = 0.5) -> DataFrame:

@@ -15,21 +15,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.spans import SPANS, find_spans
+from tablewright.llm.spans import ALPHANUMERIC, SPANS, contains_any, find_spans
 from tablewright.llm.tables import stored
 from tablewright.sources.tables import read_table
 
-#: Kind, what a text must contain to have one, pattern, group to measure and its least length.
+#: Kind, pattern, group to measure and its least length.
 KNOWN = [
-    ("assign", r"(?i)passw|secret|token|api_?key",
+    ("assign",
      r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""",
      2, 12),
-    ("access", "AKIA[A-Z0-9]{14}", "AKIA[A-Z0-9]+", 0, 18),
-    ("hex", "[0-9a-f]{16}", "[0-9a-f]+", 0, 16),
+    ("access", "AKIA[A-Z0-9]{14,}", 0, 18),
+    ("hex", "[0123456789abcdef]{16,}", 0, 16),
 ]
 KINDS = [kind for kind, *_ in KNOWN] + ["random"]
 #: Candidates for the tests.  Shorter strings don't tell random from text.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?![^\x00-\x7F])"
+CANDIDATE = rf"(?<![A-Za-z0-9+/_-])[{ALPHANUMERIC}+/_-]{{20,}}(?![^\x00-\x7F])"
+#: What a text must have for each kind to be looked for.
+GATES = {"assign": lambda text: contains_any(F.lower(text), ["passw", "secret", "token", "api"]),
+         "access": lambda text: F.contains(text, F.lit("AKIA")),
+         "hex": lambda text: text.rlike("[0123456789abcdef]{16}"),
+         "random": lambda text: text.rlike(f"[{ALPHANUMERIC}+/_-]{{20}}")}
 
 
 def random_odds(token: Column) -> Column:
@@ -74,10 +79,10 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     none = F.array().cast(SPANS)
     found = docs.select("doc_id", text.alias("text")).select("doc_id", *(
-        F.when(F.col("text").rlike(gate), F.filter(
+        F.when(GATES[kind](F.col("text")), F.filter(
             find_spans(F.col("text"), pattern, group), lambda one: F.length(one.value) >= least))
         .otherwise(none).alias(kind)
-        for kind, gate, pattern, group, least in [*KNOWN, ("random", CANDIDATE, CANDIDATE, 0, 20)]))
+        for kind, pattern, group, least in [*KNOWN, ("random", CANDIDATE, 0, 20)]))
     known = F.concat(*(as_kind(F.col(kind), rank) for rank, (kind, *_) in enumerate(KNOWN)))
     found = found.select("doc_id", F.array_sort(known).alias("known"), "random")
     apart = F.filter("random", lambda one: ~F.exists("known", lambda other: (
