@@ -26,7 +26,7 @@ from tablewright.sources.tables import read_table
 #: differ in fewer than 2 * CHUNKS of these 40 places always become candidates.
 CHUNKS, PLACES = 8, 5
 #: Further numbers, eight to a 64-bit integer, only tell how similar two candidates are.
-EXTRA = 11
+EXTRA = 27
 #: Groups of up to this many rows are compared row by row before any text is read.
 SMALL = 16
 #: Shingles that a task holds at once when it compares groups.
@@ -67,13 +67,15 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate([chunks.ravel(), places[CHUNKS * PLACES:]]).view("<i8")
 
 
-def furthest(percent: int) -> int:
-    """Places in which the signatures of sets at the threshold differ at most.
+def furthest(percent: int, extra: int = EXTRA) -> int:
+    """Bits in which signatures of sets at the threshold differ at most, with ``extra`` integers.
 
-    This lies 4.5 standard deviations above the average: one such pair in 100,000 differs in more.
+    Numbers that differ do so in half their bits.  The bound lies 4.5 standard deviations above the
+    average: one such pair in 100,000 differs in more.
     """
-    places, share = CHUNKS * PLACES + EXTRA * 8, percent / 100
-    return math.ceil(places * (1 - share) + 4.5 * math.sqrt(places * share * (1 - share)))
+    places, other = CHUNKS * PLACES + extra * 8, 1 - percent / 100
+    spread = places * (2 * other + 16 * other * (1 - other))
+    return math.ceil(4 * places * other + 4.5 * math.sqrt(spread))
 
 
 def sign_documents(docs: DataFrame, size: int) -> DataFrame:
@@ -138,15 +140,15 @@ def find_links(members: DataFrame, visitors: DataFrame, texts: DataFrame, size:
                 if now != tile:
                     tile, ids, sets, signs, table = now, [], [], [], None
                 own = shingle_hashes(text, size)
-                places = np.array(sign, np.int64).view(np.uint8)
+                bits = np.array(sign, np.int64).view(np.uint64)
                 if not visits:
                     ids.append(one)
                     sets.append(own)
-                    signs.append(places)
+                    signs.append(bits)
                     continue
                 if table is None:
                     table = np.array(signs), np.array([len(x) for x in sets])
-                apart = (table[0] != places).sum(axis=1)
+                apart = np.bitwise_count(table[0] ^ bits).sum(axis=1)
                 fits = ((apart <= far) & (100 * np.minimum(table[1], len(own))
                                           >= percent * np.maximum(table[1], len(own))))
                 near = np.flatnonzero(fits)
@@ -241,20 +243,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def alike(n: str, signature: str, other_n: str, other_signature: str, percent: int) -> Column:
-    """Whether two sets can share ``percent`` of their union, by their sizes and signatures."""
+    """Whether two sets can share ``percent`` of their union, by their sizes and signatures.
+
+    Part of the signatures settles most pairs; only the others are compared in full.
+    """
+    part = EXTRA // 3
     return ((100 * F.least(n, other_n) >= percent * F.greatest(n, other_n))
-            & (places_apart(signature, other_signature) <= furthest(percent)))
+            & (bits_apart(signature, other_signature, part) <= furthest(percent, part))
+            & (bits_apart(signature, other_signature, EXTRA) <= furthest(percent)))
 
 
-def places_apart(a: str, b: str) -> Column:
-    """In how many places two signatures differ."""
+def bits_apart(a: str, b: str, extra: int) -> Column:
+    """In how many bits two signatures differ, counting ``extra`` integers after the chunks."""
     def differ(part: int) -> Column:
-        bits = F.element_at(a, part).bitwiseXOR(F.element_at(b, part))
-        for step in (4, 2, 1):
-            bits = bits.bitwiseOR(F.shiftright(bits, step))
-        return F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+        return F.bit_count(F.element_at(a, part).bitwiseXOR(F.element_at(b, part)))
 
-    return sum((differ(part) for part in range(2, CHUNKS + EXTRA + 1)), differ(1))
+    return sum((differ(part) for part in range(2, CHUNKS + extra + 1)), differ(1))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
