@@ -77,13 +77,6 @@ def money(c: Column | str, precision: int = 10, scale: int = 2) -> Column:
     return _col(c).cast(f"decimal({precision},{scale})")
 
 
-def decimal_literal(value) -> Column:
-    """An exact decimal literal; a Python float would turn the expression into a double."""
-    if value is None:
-        return F.lit(None).cast("decimal(12,6)")
-    return F.lit(Decimal(str(value)))
-
-
 def as_text(c: Column | str) -> Column:
     """A value as text: integers in plain digits, decimals with their declared scale."""
     return _col(c).cast("string")
@@ -111,3 +104,18 @@ def rule_list(rules: dict[str, Column]) -> Column:
     predicate does not break the rule: a check fails only when it is false.
     """
     return F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in rules.items()]))
+
+
+def utc_instant(wall_clock: str) -> Column:
+    """The instant at which UTC clocks show a ``timestamp_ntz``, whatever the session time zone."""
+    since = F.col(wall_clock) - F.lit("1970-01-01").cast("timestamp_ntz")
+    parts = (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1))
+    return F.timestamp_seconds(sum((F.extract(F.lit(part), since) * seconds
+                                    for part, seconds in parts), F.lit(0)))
+
+
+def utc_wall_clock(instant: str) -> Column:
+    """What UTC clocks show at an instant in whole seconds, whatever the session time zone."""
+    since = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(F.col(instant)).cast(
+        "decimal(18,6)"))
+    return F.lit("1970-01-01").cast("timestamp_ntz") + since

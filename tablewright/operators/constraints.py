@@ -135,11 +135,6 @@ def check_minimum(df: DataFrame, column: str, minimum=0) -> DataFrame:
     return df.where(F.col(column) < F.lit(minimum))
 
 
-def check_length(df: DataFrame, column: str, n: int) -> DataFrame:
-    """Rows whose ``column`` has more than ``n`` characters once trailing blanks are cut."""
-    return df.where(exceeds_length(column, n))
-
-
 def check_numeric(df: DataFrame, column: str, precision: int, scale: int) -> DataFrame:
     """Rows whose non-null number does not fit ``decimal(precision, scale)`` once rounded."""
     c = F.col(column)
@@ -213,8 +208,7 @@ def with_rules(df: DataFrame, spec: TableSpec, related: Mapping[str, DataFrame]
 
     Unlike ``validate`` this keeps row identity, so two distinct rows sharing a key each carry
     their own rules.  Key and reference rules become flags from left joins against small
-    per-key tables (duplicate keys, duplicate values, distinct parent keys); none multiplies
-    a row.
+    per-key tables (duplicate keys, duplicate values, unique parent keys); none multiplies a row.
     """
     keys = list(spec.primary_key)
     chosen = dict(rules if rules is not None else row_rules(spec))
@@ -236,7 +230,9 @@ def with_rules(df: DataFrame, spec: TableSpec, related: Mapping[str, DataFrame]
         if parent is None:
             continue
         pk = F.rtrim(F.col(fk.parent_column)) if fk.trim else F.col(fk.parent_column)
-        parent_keys = parent.select(pk.alias(f"__fk{i}")).where(F.col(f"__fk{i}").isNotNull()).distinct()
+        parent_keys = parent.select(pk.alias(f"__fk{i}")).where(F.col(f"__fk{i}").isNotNull())
+        if fk.trim:  # only exact keys are sure to be unique
+            parent_keys = parent_keys.distinct()
         child = F.rtrim(F.col(fk.column)) if fk.trim else F.col(fk.column)
         out = out.join(parent_keys.withColumn(f"__fk{i}_hit", F.lit(True)), child == F.col(f"__fk{i}"), "left")
         flags[spec.fk_rule(fk)] = F.col(fk.column).isNotNull() & F.col(f"__fk{i}_hit").isNull()

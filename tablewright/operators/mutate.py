@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import money
 from tablewright.operators.constraints import (
-    ValidationError, check_foreign_key, check_numeric, check_referenced, primary_key_rows,
+    check_unique, ValidationError, check_foreign_key, check_numeric, check_referenced, primary_key_rows,
     require_valid, row_rule_violations,
 )
 from tablewright.operators.identity import apply_defaults, assign_ids, now_literal
@@ -80,10 +80,21 @@ def _check_rows(rows: DataFrame, spec: TableSpec, related, what: str) -> None:
         require_valid(bad.select(*keys, F.lit(spec.fk_rule(fk)).alias("rule")), what)
 
 
+def _check_unique(rows: DataFrame, after: DataFrame, spec: TableSpec, what: str,
+                  columns: Sequence[str]) -> None:
+    """Refuse ``rows`` with a unique value that another row of ``after``, the next table, has."""
+    for name in columns:
+        keys = [c for c in spec.primary_key if c != name]
+        clashes = check_unique(after.select(*keys, name), name).join(
+            rows.select(name).distinct(), name, "left_semi")
+        require_valid(clashes.withColumn("rule", F.lit(f"{spec.column(name).rule_prefix}_unique")),
+                      what)
+
+
 def insert_rows(table: DataFrame, rows: DataFrame, spec: TableSpec, ctx: WriteContext,
                 order_by: Sequence[str] | None = None, check: bool = False,
                 related: Mapping[str, DataFrame] | None = None,
-                carry: Sequence[str] = ()) -> Mutation:
+                carry: Sequence[str] = (), fit_lengths: bool = True) -> Mutation:
     """``INSERT INTO t (cols) VALUES ...`` for a whole batch.
 
     ``rows`` names some of the columns.  An identity key it omits is generated after the
@@ -91,6 +102,8 @@ def insert_rows(table: DataFrame, rows: DataFrame, spec: TableSpec, ctx: WriteCo
     ids, a ``serial`` one accepts them without advancing the counter.  Omitted columns get
     their defaults; columns given as null stay null.  ``carry`` names input columns that are
     not table columns but are kept in ``Mutation.rows`` (the inserted rows) for the caller.
+    Without ``fit_lengths`` text stays exactly as given.  ``check`` refuses the whole batch if a
+    row breaks a declared rule, unique values included.
     """
     ctx = ctx.next_statement()
     ident = spec.identity_column()
@@ -103,12 +116,15 @@ def insert_rows(table: DataFrame, rows: DataFrame, spec: TableSpec, ctx: WriteCo
         added = assign_ids(rows, ident.name, order_by or [c for c in rows.columns], last)
         # Counted from the checkpointed, numbered rows: no second pass over the input.
         ctx = ctx.with_last_id(spec.name, last + added.count())
-    inserted = conform_schema(apply_defaults(added, spec, ctx), spec, keep=carry)
+    inserted = conform_schema(apply_defaults(added, spec, ctx), spec, fit_lengths, keep=carry)
     added = inserted.select(*spec.names)
     if check:
         _check_rows(added, spec, related, f"insert into {spec.name}")
         both = table.select(*spec.primary_key).unionByName(added.select(*spec.primary_key))
         require_valid(primary_key_rows(both, spec.primary_key), f"insert into {spec.name}")
+        names = [*spec.primary_key, *spec.unique]
+        _check_unique(added, table.select(*names).unionByName(added.select(*names)), spec,
+                      f"insert into {spec.name}", spec.unique)
     changes = _feed(added, spec, ctx, "INSERT", None, _image(spec))
     next_table = conform_schema(table, spec, fit_lengths=False).unionByName(added)
     return Mutation(next_table, changes, ctx, rows=inserted)
@@ -140,6 +156,8 @@ def update_where(table: DataFrame, pred: Column, assignments: Mapping[str, Colum
         _check_rows(after, spec, related, f"update of {spec.name}")
         if set(spec.primary_key) & set(typed):
             require_valid(primary_key_rows(next_table, spec.primary_key), f"update of {spec.name}")
+        _check_unique(after, next_table, spec, f"update of {spec.name}",
+                      [c for c in spec.unique if c in typed])
     changes = _feed(hit, spec, ctx, "UPDATE", _image(spec), _image(spec, typed))
     return Mutation(next_table, changes, ctx)
 

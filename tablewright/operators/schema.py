@@ -19,12 +19,15 @@ def conform_schema(df: DataFrame, spec: TableSpec, fit_lengths: bool = True,
     into null.  With ``fit_lengths`` a string longer than its declared length whose excess is
     all blanks is cut to the length, and a fixed-length code shorter than its length is
     padded; a value too long with any non-blank excess is kept for validation to report.
-    Nothing else changes: no case folding, leading blanks and nulls stay.  ``keep`` names
+    A declared column that ``df`` lacks is an error.  Nothing else changes: no case folding, leading blanks and nulls stay.  ``keep`` names
     extra columns passed through after the declared ones.
     """
+    missing = [c.name for c in spec.columns if c.name not in df.columns]
+    if missing:
+        raise ValueError(f"{spec.name}: no column {', '.join(missing)}")
     cols = []
     for c in spec.columns:
-        v = F.col(c.name).cast(c.spark_type) if c.name in df.columns else F.lit(None).cast(c.spark_type)
+        v = F.col(c.name).cast(c.spark_type)
         if fit_lengths and c.length is not None:
             v = cut_blank_excess(v, c.length)
             if c.fixed:

@@ -27,7 +27,7 @@ from tablewright.operators.ordered import ordered_extremes
 from tablewright.operators.rows import count_where, drop_copies, filter_eq, keyed_lookup
 from tablewright.operators.schema import conform_schema
 from tablewright.plans.common import (
-    SMALL_DIMENSION_ROWS, Tables, bounded_broadcast, max_value, write_context,
+    Tables, max_value, write_context,
 )
 from tablewright.sources.datasets import write_new
 
@@ -229,11 +229,11 @@ def overlapping_passenger_bookings(spark: SparkSession, root: str) -> DataFrame:
     """Confirmed bookings whose flight overlaps another confirmed flight of the same passenger.
 
     Booking checks neither a passenger's other flights nor their times, so one passenger can
-    hold seats on flights that are in the air together.  Take a passenger's confirmed bookings
-    in order of departure, then booking id: a booking clashes with an earlier one when it
-    departs before the latest arrival among the earlier ones, and with a later one when the
-    next departure comes before its own arrival.  Every booking of every such pair is listed,
-    without forming the pairs.  Bookings with an unknown flight, passenger or time are left out.
+    hold seats on flights that are in the air together.  Take a passenger's confirmed flights in
+    order of departure, then flight id: a flight clashes with an earlier one when it departs
+    before the latest arrival among the earlier ones, and with a later one when the next
+    departure comes before its own arrival.  Every booking of every such flight is listed,
+    without forming the pairs; several seats on one flight don't clash.  Bookings with an unknown flight, passenger or time are left out.
     """
     t = Tables(spark, root)
     held = drop_copies(t.raw("bookings")
@@ -241,28 +241,32 @@ def overlapping_passenger_bookings(spark: SparkSession, root: str) -> DataFrame:
                         .select("booking_id", "passenger_id", "flight_id"), "booking_id")
     times = (t.raw("flights").where(F.col("departure_time").isNotNull() & F.col("arrival_time").isNotNull())
               .select("flight_id", "departure_time", "arrival_time"))
-    trips = held.join(times, "flight_id")
-    scanned = ordered_extremes(trips, ["departure_time", "booking_id"], ["passenger_id"],
+    trips = held.select("passenger_id", "flight_id").distinct().join(times, "flight_id")
+    scanned = ordered_extremes(trips, ["departure_time", "flight_id"], ["passenger_id"],
                                max_before={"earlier_arrival": "arrival_time"},
                                min_after={"next_departure": "departure_time"})
     with_earlier = F.coalesce(F.col("departure_time") < F.col("earlier_arrival"), F.lit(False))
     with_later = F.coalesce(F.col("next_departure") < F.col("arrival_time"), F.lit(False))
-    return (scanned.where(with_earlier | with_later)
-                   .select("passenger_id", "booking_id", "flight_id", "departure_time", "arrival_time",
-                           with_earlier.alias("clashes_with_earlier"), with_later.alias("clashes_with_later")))
+    clashing = scanned.where(with_earlier | with_later).select(
+        "passenger_id", "flight_id", "departure_time", "arrival_time",
+        with_earlier.alias("clashes_with_earlier"), with_later.alias("clashes_with_later"))
+    return held.join(clashing, ["passenger_id", "flight_id"]).select(
+        "passenger_id", "booking_id", "flight_id", "departure_time", "arrival_time",
+        "clashes_with_earlier", "clashes_with_later")
 
 
 def approx_distinct_passengers_per_flight(spark: SparkSession, root: str,
-                                          relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct passengers per flight (HyperLogLog++, about 1% standard error).
+                                          sketch_bits: int = 14) -> DataFrame:
+    """Estimated distinct passengers per flight, by sketches of 2**``sketch_bits`` buckets.
 
+    The standard error is about 1%, and a flight with few passengers has a small, exact sketch.
     Copies need no removal: a sketch counts a repeated passenger once.
     """
     b = Tables(spark, root).raw("bookings")
     known = b.where(F.col("flight_id").isNotNull() & F.col("passenger_id").isNotNull())
     return (known.groupBy("flight_id")
-                 .agg(F.approx_count_distinct("passenger_id", relative_error).cast("double")
-                       .alias("passengers")))
+                 .agg(F.hll_sketch_estimate(F.hll_sketch_agg("passenger_id", sketch_bits))
+                       .cast("double").alias("passengers")))
 
 
 # ---------------------------------------------------------------- checks
@@ -284,8 +288,8 @@ def check_fk_flights(spark: SparkSession, root: str) -> DataFrame:
     """Flights whose airline or airports do not exist (codes compared without trailing blanks)."""
     t = Tables(spark, root)
     f = t.raw("flights")
-    airlines = bounded_broadcast(t.raw("airlines").select("airline_id"), SMALL_DIMENSION_ROWS)
-    airports = bounded_broadcast(t.raw("airports").select("airport_code"), SMALL_DIMENSION_ROWS)
+    airlines = t.raw("airlines")
+    airports = t.raw("airports")
     parts = [check_foreign_key(f, airlines, "airline_id", "airline_id")
              .select("flight_id", F.lit("airline_id").alias("column_name"), as_text("airline_id").alias("value"))]
     for column in ("origin_airport", "destination_airport"):
@@ -347,8 +351,7 @@ def validate_bookings(spark: SparkSession, root: str) -> DataFrame:
 def validate_flights(spark: SparkSession, root: str) -> DataFrame:
     """Every declared rule of flights, one row per flight and broken rule."""
     t = Tables(spark, root)
-    related = {"airlines": bounded_broadcast(t.raw("airlines"), SMALL_DIMENSION_ROWS),
-               "airports": bounded_broadcast(t.raw("airports"), SMALL_DIMENSION_ROWS)}
+    related = {"airlines": t.raw("airlines"), "airports": t.raw("airports")}
     return validate(t.raw("flights"), FLIGHTS, related, primary_key=False)
 
 
@@ -401,11 +404,11 @@ def assign_booking_ids(spark: SparkSession, root: str, last_id: int | None = Non
 def request_rules(requests: DataFrame, flights: DataFrame, passengers: DataFrame) -> DataFrame:
     """Requests with the booking rules they break: ``flight_fk``, ``passenger_fk``, ``seat_length``.
 
-    Null ids and seats pass.  Seat clashes, capacity, repeat passengers and departed flights
+    Parent ids are unique, so no join multiplies a request.  Null ids and seats pass.  Seat clashes, capacity, repeat passengers and departed flights
     are not checked.
     """
-    f = flights.select(F.col("flight_id").alias("__flight")).distinct()
-    p = passengers.select(F.col("passenger_id").alias("__passenger")).distinct()
+    f = flights.select(F.col("flight_id").alias("__flight"))
+    p = passengers.select(F.col("passenger_id").alias("__passenger"))
     joined = (requests.join(f.withColumn("__has_flight", F.lit(True)), F.col("flight_id") == F.col("__flight"), "left")
                       .join(p.withColumn("__has_passenger", F.lit(True)),
                             F.col("passenger_id") == F.col("__passenger"), "left"))

@@ -36,20 +36,6 @@ class Tables:
         return distinct_rows(self.raw(name), RAW_KEYS[name])
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
-
-    A larger side is returned unmarked and Spark plans a shuffled join for it.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-#: Row limit under which a dimension that does not grow with the data is broadcast.
-SMALL_DIMENSION_ROWS = 100_000
-
-
 def write_context(now: dt.datetime | None = None, user: str = "tablewright",
                   last_ids: dict[str, int] | None = None) -> WriteContext:
     """A context whose clock is ``now`` (an instant) or the current time, taken once."""

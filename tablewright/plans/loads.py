@@ -85,8 +85,9 @@ def reload_dimensions(spark: SparkSession, frames: dict[str, DataFrame], specs:
             require_valid(violations, f"reload of {name}")
         checks[name] = violations
     for name, df in frames.items():
-        replace_dataset(df, target, name)
+        # Writing the violations runs the checks, so the old version stays until they are done.
         replace_dataset(checks[name], target, f"{name}_violations")
+        replace_dataset(df, target, name)
 
 
 def reload_dimension_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

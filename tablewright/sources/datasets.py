@@ -10,9 +10,11 @@ untouched, and a crash before the commit record leaves the previous version curr
 from __future__ import annotations
 
 import json
+import os
 import time
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,17 +31,13 @@ def write_new(df: DataFrame, name: str, partitions: int | None = None) -> str:
     return path
 
 
-def write_new_and_read(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder and return the written rows as a new DataFrame."""
-    return df.sparkSession.read.parquet(write_new(df, name))
-
-
 def refuse_overlap(target: str, frames: Iterable[DataFrame]) -> None:
     """Raise if any file read by ``frames`` lies below ``target``."""
-    root = local_path(target).rstrip("/") + "/"
+    root = local_path(target) if ":" in target else os.path.abspath(target)
+    root = root.rstrip("/") + "/"
     for df in frames:
         for f in df.inputFiles():
-            if local_path(f).startswith(root):
+            if local_path(unquote(f)).startswith(root):
                 raise ValueError(f"target {target} holds input file {f}; refusing to write")
 
 

@@ -15,18 +15,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` below ``root``; filters and projections push into the scan."""
     return spark.read.parquet(table_path(root, name))
-
-
-def scan_project(spark: SparkSession, path: str,
-                 cols: Sequence[str] | Mapping[str, str] | None = None) -> DataFrame:
-    """``SELECT *`` or ``SELECT c AS alias, ...`` over one dataset.
-
-    ``cols`` is a list of column names or a mapping of output alias to source column.  Only the
-    named columns are read from the files.
-    """
-    df = spark.read.parquet(path)
-    if cols is None:
-        return df
-    if isinstance(cols, Mapping):
-        return df.select(*[F.col(src).alias(alias) for alias, src in cols.items()])
-    return df.select(*cols)

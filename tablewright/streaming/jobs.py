@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.catalog import BOOKING_STATUSES, BOOKINGS, PRODUCTS
-from tablewright.functions.columns import exceeds_length
+from tablewright.functions.columns import exceeds_length, utc_instant, utc_wall_clock
 from tablewright.operators.audit import TRACKED, audit_columns, logged
 from tablewright.operators.changes import fold_aggregates, fold_finish
 from tablewright.operators.identity import assign_ids
@@ -102,8 +102,8 @@ def bookings_stream_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def booking_rules(bookings: DataFrame, flights: DataFrame, passengers: DataFrame) -> DataFrame:
     """Bookings with the sorted rules they break: flight_fk, passenger_fk, seat_length, status."""
-    f = flights.select(F.col("flight_id").alias("__flight")).distinct().withColumn("__has_flight", F.lit(True))
-    p = (passengers.select(F.col("passenger_id").alias("__passenger")).distinct()
+    f = flights.select(F.col("flight_id").alias("__flight")).withColumn("__has_flight", F.lit(True))
+    p = (passengers.select(F.col("passenger_id").alias("__passenger"))
          .withColumn("__has_passenger", F.lit(True)))
     joined = (bookings.join(f, F.col("flight_id") == F.col("__flight"), "left")
                       .join(p, F.col("passenger_id") == F.col("__passenger"), "left"))
@@ -189,11 +189,11 @@ def hourly_requests_query(requests: DataFrame, sink: str, checkpoint: str, laten
     The watermark trails the latest request time by ``lateness``; copies are dropped within
     it, and a window is written when the watermark passes its end.
     """
-    events = requests.withColumn("__event", F.col("requested_at").cast("timestamp"))
+    events = requests.withColumn("__event", utc_instant("requested_at"))
     distinct = events.withWatermark("__event", lateness).dropDuplicatesWithinWatermark(["request_id"])
     counts = distinct.groupBy(F.window("__event", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("requests"))
-    out = counts.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                        F.col("w.end").cast("timestamp_ntz").alias("window_end"), "requests")
+    out = counts.select(utc_wall_clock("w.start").alias("window_start"),
+                        utc_wall_clock("w.end").alias("window_end"), "requests")
     return _start(out.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, once)
 
 
@@ -204,8 +204,8 @@ def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     state = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
     window = state.schema["key"].dataType.fieldNames()[0]
     value = state.schema["value"].dataType.fieldNames()[0]
-    return state.select(F.col(f"key.{window}.start").cast("timestamp_ntz").alias("window_start"),
-                        F.col(f"key.{window}.end").cast("timestamp_ntz").alias("window_end"),
+    return state.select(utc_wall_clock(f"key.{window}.start").alias("window_start"),
+                        utc_wall_clock(f"key.{window}.end").alias("window_end"),
                         F.col(f"value.{value}").cast("bigint").alias("requests"))
 
 

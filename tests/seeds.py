@@ -76,7 +76,7 @@ def bookings(spark):
 
 def products(spark):
     at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-    rows = [(1, "Super Widget", "A high-quality widget for all your needs.", Decimal("29.99"), 100, at, at),
-            (2, "Mega Gadget", "The latest and greatest gadget.", Decimal("199.50"), 50, at, at),
-            (3, "Basic Gizmo", "A simple gizmo for everyday tasks.", Decimal("9.75"), 250, at, at)]
+    rows = [(1, "Super Widget", "Comes in three colours.", Decimal("29.99"), 100, at, at),
+            (2, "Mega Gadget", "Runs for a week on one charge.", Decimal("199.50"), 50, at, at),
+            (3, "Basic Gizmo", "Fits in a coat pocket.", Decimal("9.75"), 250, at, at)]
     return spark.createDataFrame(rows, PRODUCTS.schema)

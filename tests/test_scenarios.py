@@ -65,14 +65,14 @@ def test_repricing_airline_one(spark):
 
 
 def _four_writes(spark, products):
-    new_row = spark.createDataFrame([("Miniature Thingamabob", "A very small thingamabob.", Decimal("4.99"), 500)],
+    new_row = spark.createDataFrame([("Miniature Thingamabob", "Sold in bags of ten.", Decimal("4.99"), 500)],
                                     "name string, description string, price decimal(10,2), stock_quantity int")
     return [
         lambda t, c: insert_rows(t, new_row, PRODUCTS, c, order_by=["name"]),
         lambda t, c: update_where(t, F.col("name") == "Mega Gadget",
                                   {"price": F.lit(Decimal("225.00")), "name": F.lit("Mega Gadget v2")}, PRODUCTS, c),
         lambda t, c: update_where(t, F.col("name") == "Basic Gizmo",
-                                  {"description": F.lit("An even simpler gizmo for all your daily tasks.")}, PRODUCTS, c),
+                                  {"description": F.lit("Comes with a spare battery.")}, PRODUCTS, c),
         lambda t, c: delete_where(t, F.col("name") == "Super Widget", PRODUCTS, c),
     ]
 
@@ -203,7 +203,7 @@ def test_s13_predicate_and_values_see_the_old_row(spark):
 
 def test_s14_null_predicate_neither_updates_nor_deletes(spark):
     p = seeds.products(spark).withColumn("description", F.when(F.col("product_id") == 3, None).otherwise(F.col("description")))
-    gone = delete_where(p, F.col("description") != "The latest and greatest gadget.", PRODUCTS, CTX)
+    gone = delete_where(p, F.col("description") != "Runs for a week on one charge.", PRODUCTS, CTX)
     assert sorted(r[0] for r in gone.table.select("product_id").collect()) == [2, 3]
 
 
