@@ -156,8 +156,8 @@ def shared_passages(docs: DataFrame, words: int = 50, percent: int = 80) -> Data
         base, first = np.empty(0, np.uint64), {}
         for batch in batches:
             found = []
-            for source, one, left, right, text in zip(*map(
-                    batch.column, ("source", "id", "left", "right", "text")), strict=True):
+            for source, one, left, text in zip(*map(
+                    batch.column, ("source", "id", "left", "text")), strict=True):
                 shingles, left = shingle_row(text.as_py()), left.as_py()
                 if left < 0:
                     base, places = shingles, range(len(shingles) - 1, -1, -1)
@@ -165,14 +165,20 @@ def shared_passages(docs: DataFrame, words: int = 50, percent: int = 80) -> Data
                     continue
                 found += ((one.as_py(), left + start, left + end + SHINGLE - 1, source.as_py(), at,
                            similar) for start, end, at, similar in common_passages(
-                               base, first, shingles[left:right.as_py()], least, percent))
+                               base, first, shingles, least, percent))
             columns = list(zip(*found, strict=True)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array(column, pa.int64()) for column in columns[:5]),
                  pa.array(columns[5], pa.float64())],
                 names=["doc_id", "start_word", "end_word", "source_id", "source_word", "similarity"])
 
-    return (others.union(own).join(held, "id").repartition("source", "slice")
+    # Of a partner's text, only the words that its windows reach are sent.
+    reached = F.array_join(F.slice(
+        F.regexp_extract_all("text", F.lit(r"\S+"), F.lit(0)), F.col("left") + 1,
+        F.col("right") - F.col("left") + SHINGLE - 1), " ")
+    return (others.union(own).join(held, "id")
+            .withColumn("text", F.when(F.col("left") >= 0, reached).otherwise(F.col("text")))
+            .repartition("source", "slice")
             .sortWithinPartitions("source", "slice", "left")
             .mapInArrow(confirm, "doc_id long, start_word long, end_word long, source_id long, "
                                  "source_word long, similarity double"))
