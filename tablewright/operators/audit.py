@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import distinct_from
 from tablewright.operators.identity import assign_ids
 from tablewright.operators.mutate import Mutation
-from tablewright.operators.rows import drop_copies
 from tablewright.spec import TableSpec, WriteContext
 
 TRACKED = ("name", "price")
@@ -38,13 +37,6 @@ def audit_columns(key: str = "product_id", tracked: Sequence[str] = TRACKED) ->
     return cols + ["change_timestamp", "db_user"]
 
 
-def distinct_changes(changes: DataFrame) -> DataFrame:
-    """The feed with redelivered copies removed (copies share ``change_id``)."""
-    if "change_id" in changes.columns:
-        return drop_copies(changes, "change_id")
-    return changes
-
-
 def tracked_change(tracked: Sequence[str] = TRACKED) -> Column:
     """True when an update changes any tracked column, compared null-safely."""
     return reduce(lambda a, b: a | b, [distinct_from(F.col(f"old.{c}"), F.col(f"new.{c}")) for c in tracked])
@@ -56,7 +48,7 @@ def logged(tracked: Sequence[str] = TRACKED) -> Column:
     return (op == "INSERT") | (op == "DELETE") | ((op == "UPDATE") & tracked_change(tracked))
 
 
-def _project(changes: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+def _project(changes: DataFrame, key: str, tracked: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     op = F.col("op")
     values = []
     for c in tracked:
@@ -64,7 +56,7 @@ def _project(changes: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
         values.append(F.when(op != "DELETE", F.col(f"new.{c}")).alias(f"new_{c}"))
     return changes.select(
         F.col("stmt_seq"), F.col(key), op.alias("change_type"), *values,
-        F.col("changed_at").alias("change_timestamp"), F.col("changed_by").alias("db_user"))
+        F.col("changed_at").alias("change_timestamp"), F.col("changed_by").alias("db_user"), *keep)
 
 
 def audit_rows(changes: DataFrame, key: str = "product_id", tracked: Sequence[str] = TRACKED,
@@ -74,16 +66,27 @@ def audit_rows(changes: DataFrame, key: str = "product_id", tracked: Sequence[st
     return _project(chosen, key, tracked)
 
 
+def distinct_audit_rows(changes: DataFrame, ops: Sequence[str] = ("INSERT", "UPDATE", "DELETE"),
+                        key: str = "product_id", tracked: Sequence[str] = TRACKED) -> DataFrame:
+    """``audit_rows`` of a feed with redelivered copies.
+
+    Copies are dropped after the filter and the projection, so untracked columns are neither read
+    nor shuffled.
+    """
+    chosen = changes.where(logged(tracked) & F.col("op").isin(list(ops)))
+    return _project(chosen, key, tracked, ["change_id"]).distinct().drop("change_id")
+
+
 def audit_insert(changes: DataFrame, key: str = "product_id", tracked: Sequence[str] = TRACKED) -> DataFrame:
-    return audit_rows(changes, key, tracked, ("INSERT",))
+    return distinct_audit_rows(changes, ["INSERT"], key, tracked)
 
 
 def audit_delete(changes: DataFrame, key: str = "product_id", tracked: Sequence[str] = TRACKED) -> DataFrame:
-    return audit_rows(changes, key, tracked, ("DELETE",))
+    return distinct_audit_rows(changes, ["DELETE"], key, tracked)
 
 
 def audit_update(changes: DataFrame, key: str = "product_id", tracked: Sequence[str] = TRACKED) -> DataFrame:
-    return audit_rows(changes, key, tracked, ("UPDATE",))
+    return distinct_audit_rows(changes, ["UPDATE"], key, tracked)
 
 
 def number_audit(rows: DataFrame, last_id: int = 0, key: str = "product_id",

@@ -122,6 +122,30 @@ def fold_changes(initial: DataFrame, changes: DataFrame, key: str, values: Seque
     return fold_finish(initial, state, key, vals, created, modified)
 
 
+def upsert_changes(initial: DataFrame, changes: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Like ``fold_changes``, but an INSERT on a row that exists replaces it.
+
+    The last INSERT or DELETE then settles whether a row exists and since when, so two maxima per
+    key are enough.  For feeds with gaps, where the DELETE before an INSERT may be missing.
+    """
+    image = F.struct(F.col("stmt_seq").alias("seq"), "op", F.col("changed_at").alias("at"),
+                     *[F.col(f"new.{v}").alias(v) for v in values])
+    last = changes.groupBy(key).agg(F.max(F.when(F.col("op") != "UPDATE", image)).alias("__life"),
+                                    F.max(F.when(F.col("op") == "UPDATE", image)).alias("__update"))
+    start = _starting(initial, key, values, ["created_at", "last_modified"])
+    life, update = F.col("__life"), F.col("__update")
+    updated = update.isNotNull() & (life.isNull() | (update["seq"] > life["seq"]))
+
+    def latest(stored: str, field: str):
+        return F.when(updated, update[field]).when(life.isNotNull(), life[field]).otherwise(F.col(stored))
+
+    exists = F.when(life.isNull(), F.col("__present").isNotNull()).otherwise(life["op"] == "INSERT")
+    return start.join(last, key, "full").where(exists).select(
+        key, *[latest(v, v).alias(v) for v in values],
+        F.coalesce(life["at"], "created_at").alias("created_at"),
+        latest("last_modified", "at").alias("last_modified"))
+
+
 def changes_as_of(changes: DataFrame, instant, at: str = "changed_at") -> DataFrame:
     """The changes made at or before ``instant`` (a ``timestamp`` literal or column)."""
     bound = instant if not isinstance(instant, str) else F.lit(instant).cast("timestamp")

@@ -23,10 +23,27 @@ from tablewright.functions.columns import exceeds_length, loose_text, rule_list
 from tablewright.spec import TableSpec
 
 
+#: Tasks over which the rows of one crowded value are spread when they meet its count.
+SPREAD = 32
+
+
 def _keys(key: Sequence[str] | str) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def join_groups(df: DataFrame, groups: DataFrame, names: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``df`` with its per-value ``groups`` on ``names``.
+
+    Each group is repeated ``SPREAD`` times and the rows choose one by a hash of their other
+    columns, so a value that many rows hold isn't joined in one task.
+    """
+    others = [c for c in df.columns if c not in names]
+    slot = F.pmod(F.xxhash64(*others), F.lit(SPREAD)) if others else F.lit(0).cast("bigint")
+    slots = F.sequence(F.lit(0).cast("bigint"), F.lit(SPREAD - 1).cast("bigint"))
+    return (df.withColumn("__slot", slot)
+              .join(groups.withColumn("__slot", F.explode(slots)), [*names, "__slot"], how).drop("__slot"))
+
+
 def check_not_null(df: DataFrame, cols: Sequence[str], key: Sequence[str] | str) -> DataFrame:
     """One row per row and required column holding null: ``key..., column_name``.
 
@@ -47,7 +64,7 @@ def check_unique(df: DataFrame, cols: Sequence[str] | str, count_name: str = "ho
         present = present.where(F.col(c).isNotNull())
     dups = (present.groupBy(*names).agg(F.count(F.lit(1)).alias(count_name))
                    .where(F.col(count_name) > 1))
-    return present.join(dups, names, "inner")
+    return join_groups(present, dups, names)
 
 
 def check_primary_key(df: DataFrame, key: Sequence[str] | str) -> DataFrame:
@@ -106,13 +123,13 @@ def loose_clashes(df: DataFrame, column: str) -> DataFrame:
 
     Adds ``normalized``, ``holders`` (rows in the group) and ``spellings`` (distinct exact
     values).  Such rows pass an exact unique rule yet name the same thing.  The group counts
-    combine map-side; the join back is left to adaptive skew handling for a crowded group.
+    combine map-side, and ``join_groups`` spreads the rows of a crowded group.
     """
     keyed = df.where(F.col(column).isNotNull()).withColumn("normalized", loose_text(column))
     groups = (keyed.groupBy("normalized")
                    .agg(F.count(F.lit(1)).alias("holders"), F.countDistinct(column).alias("spellings"))
                    .where(F.col("spellings") > 1))
-    return keyed.join(groups, "normalized")
+    return join_groups(keyed, groups, ["normalized"])
 
 
 def allowed_spellings(df: DataFrame, column: str, values: Sequence[str],
@@ -188,7 +205,7 @@ def validate(df: DataFrame, spec: TableSpec, related: Mapping[str, DataFrame] |
     if unique:
         for u in spec.unique:
             prefix = spec.column(u).rule_prefix
-            parts.append(check_unique(df, u).select(*keys, F.lit(f"{prefix}_unique").alias("rule")))
+            parts.append(check_unique(df.select(*keys, u), u).select(*keys, F.lit(f"{prefix}_unique").alias("rule")))
     for fk in spec.foreign_keys:
         parent = (related or {}).get(fk.parent)
         if parent is None:

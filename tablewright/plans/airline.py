@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.catalog import AIRLINES, AIRPORTS, BOOKING_STATUSES, BOOKINGS, FLIGHTS, PASSENGERS
-from tablewright.functions.columns import as_text, duration, exceeds_length, price_category
+from tablewright.functions.columns import as_text, duration, exceeds_length, loose_text, price_category
 from tablewright.operators.constraints import (
     allowed_spellings, check_allowed_values, check_foreign_key, check_numeric, check_referenced,
-    check_unique, loose_clashes, row_rules, validate,
+    check_unique, join_groups, loose_clashes, row_rules, validate,
 )
 from tablewright.operators.identity import assign_ids
 from tablewright.operators.mutate import adjust_prices, delete_where, update_where
@@ -29,7 +29,9 @@ from tablewright.operators.schema import conform_schema
 from tablewright.plans.common import (
     Tables, max_value, write_context,
 )
+from tablewright.session import new_location
 from tablewright.sources.datasets import write_new
+from tablewright.sources.growing import GrowingTable
 
 # ---------------------------------------------------------------- flight reports
 
@@ -337,7 +339,7 @@ def check_fare_precision(spark: SparkSession, root: str, precision: int = 5, sca
 def check_unique_emails(spark: SparkSession, root: str) -> DataFrame:
     """Passengers whose email is also held by another passenger, exactly."""
     p = Tables(spark, root).raw("passengers")
-    return check_unique(p, "email").select("passenger_id", "email", "holders")
+    return check_unique(p.select("passenger_id", "email"), "email").select("passenger_id", "email", "holders")
 
 
 def validate_bookings(spark: SparkSession, root: str) -> DataFrame:
@@ -442,18 +444,26 @@ def book_requests(requests: DataFrame, flights: DataFrame, passengers: DataFrame
 
 
 def book_flights(spark: SparkSession, root: str, run_date: dt.date | None = None,
-                 last_id: int | None = None) -> DataFrame:
-    """Book the distinct requests, append them to bookings and write the rejects."""
+                 last_id: int | None = None, target: str | None = None,
+                 run: str | None = None) -> DataFrame:
+    """Book the distinct requests; append the bookings and the rejects to tables at ``target``.
+
+    Booking ids go on from the stored bookings and from earlier runs at ``target``; repeating
+    ``run`` (by default the run date) books nothing.  Without ``target`` the tables are new.
+    """
     t = Tables(spark, root)
     day = run_date or write_context().today
     bookings = t.raw("bookings")
-    last = max_value(bookings, "booking_id") if last_id is None else last_id
-    booked, rejected = book_requests(t.distinct("booking_requests"), t.raw("flights"),
-                                     t.raw("passengers"), day, last)
-    booked = spark.read.parquet(write_new(booked, "booked_requests"))
-    write_new(bookings.select(*BOOKINGS.names).unionByName(booked.select(*BOOKINGS.names)), "bookings")
-    write_new(rejected, "booking_request_rejects")
-    return booked
+    start = max_value(bookings, "booking_id") if last_id is None else last_id
+    base, run = target or new_location(spark, "booked"), run or day.isoformat()
+
+    def build(last: int) -> DataFrame:
+        booked, rejected = book_requests(t.distinct("booking_requests"), t.raw("flights"),
+                                         t.raw("passengers"), day, last)
+        GrowingTable(spark, f"{base}/rejects").append(run, lambda _: rejected)
+        return booked
+
+    return GrowingTable(spark, f"{base}/bookings").append(run, build, "booking_id", start)
 
 
 def flight_count_after_booking(spark: SparkSession, root: str, flight: int = 1) -> DataFrame:
@@ -524,3 +534,64 @@ def bookings_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Distinct bookings per booking date, in total and per allowed status."""
     b = Tables(spark, root).distinct("bookings")
     return b.groupBy("booking_date").agg(*_status_counts())
+
+
+def airline_booking_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Each airline's confirmed bookings by days before departure, running up to departure.
+
+    The running total is taken over daily counts, at most a few hundred rows per airline.
+    """
+    t = Tables(spark, root)
+    b = drop_copies(t.raw("bookings").where((F.col("status") == "Confirmed") & F.col("booking_date").isNotNull())
+                     .select("booking_id", "flight_id", "booking_date"), "booking_id")
+    f = t.raw("flights").where(F.col("departure_time").isNotNull()).select("flight_id", "airline_id", "departure_time")
+    days = F.date_diff(F.to_date("departure_time"), "booking_date").alias("days_before")
+    daily = b.join(f, "flight_id").groupBy("airline_id", days).agg(F.count(F.lit(1)).alias("new_bookings"))
+    airline = Window.partitionBy("airline_id")
+    so_far = F.sum("new_bookings").over(airline.orderBy(F.desc("days_before")))
+    return daily.select("airline_id", "days_before", "new_bookings", so_far.alias("total_bookings"),
+                        (so_far / F.sum("new_bookings").over(airline)).alias("share"))
+
+
+def merge_duplicate_passengers(spark: SparkSession, root: str) -> DataFrame:
+    """Merge passengers whose emails agree but for case and surrounding spaces.
+
+    The smallest id of each group stays and takes over the bookings of the others.  Writes the next
+    passengers and bookings and the list of merged passengers; returns each booking's old and new
+    passenger.
+    """
+    t = Tables(spark, root)
+    passengers = t.raw("passengers")
+    known = passengers.select("passenger_id", loose_text("email").alias("address")).where("address <> ''")
+    shared = known.groupBy("address").agg(F.min("passenger_id").alias("kept_id"), F.count(F.lit(1)).alias("n"))
+    merged = (join_groups(known, shared.where("n > 1").drop("n"), ["address"])
+              .where("passenger_id <> kept_id").select("passenger_id", "kept_id"))
+    merged = spark.read.parquet(write_new(merged, "merged_passengers"))
+    write_new(passengers.join(merged, "passenger_id", "left_anti"), "passengers")
+    moved = keyed_lookup(t.distinct("bookings"), merged, "passenger_id", "passenger_id", ["kept_id"])
+    moved = (moved.withColumn("old_passenger_id", F.col("passenger_id"))
+                  .withColumn("passenger_id", F.coalesce("kept_id", "passenger_id")))
+    path = write_new(moved.select(*BOOKINGS.names, "old_passenger_id"), "bookings")
+    return spark.read.parquet(path).select("booking_id", "old_passenger_id", "passenger_id")
+
+
+def clean_passenger_emails(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite emails in lower case without surrounding spaces unless the address is taken.
+
+    An address belongs to the passenger who holds it in that form already, else to the smallest id
+    that would take it.  Refused changes leave the email as stored and are written with the holder.
+    """
+    passengers = Tables(spark, root).raw("passengers")
+    known = passengers.select("passenger_id", "email", loose_text("email").alias("clean")).where("clean <> ''")
+    owners = known.groupBy("clean").agg(
+        F.coalesce(F.min(F.when(F.col("email") == F.col("clean"), F.col("passenger_id"))),
+                   F.min("passenger_id")).alias("holder_id"))
+    changes = join_groups(known.where("email <> clean"), owners, ["clean"])
+    changes = spark.read.parquet(write_new(changes, "email_changes"))
+    write_new(changes.where("passenger_id <> holder_id"), "refused_email_changes")
+    both = keyed_lookup(passengers, changes, "passenger_id", "passenger_id", ["clean", "holder_id"])
+    refused = F.coalesce(F.col("passenger_id") != F.col("holder_id"), F.lit(False))
+    both = (both.withColumn("refused", refused)
+                .withColumn("email", F.when(refused | F.col("clean").isNull(), F.col("email")).otherwise(F.col("clean"))))
+    path = write_new(both.select(*passengers.columns, "refused"), "passengers")
+    return spark.read.parquet(path).select("passenger_id", "email", "refused")

@@ -82,16 +82,16 @@ def replace_split(df: DataFrame, target: str, column: str,
     df.write.mode("errorifexists").partitionBy(column).parquet(base)
     rest = df.drop(column)
     spark = df.sparkSession
-    written: dict = {None: _read_or_empty(spark, base, df.schema, df.columns)}
+    written: dict = {None: read_or_empty(spark, base, df.schema, df.columns)}
     for value, (name, columns) in parts.items():
         schema = rest.select(*columns).schema
         path = f"{base}/{column}={value}"
         _commit(spark, target, name, version, path, columns, schema.json())
-        written[value] = _read_or_empty(spark, path, rest.schema, columns)
+        written[value] = read_or_empty(spark, path, rest.schema, columns)
     return written
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType, columns: list[str]) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType, columns: list[str]) -> DataFrame:
     """Rows written at ``path``; an output part that received no rows has no folder."""
     try:
         return spark.read.schema(schema).parquet(path).select(*columns)
@@ -125,4 +125,4 @@ def read_current(spark: SparkSession, target: str, name: str) -> DataFrame:
         raise FileNotFoundError(f"no committed version of {name} at {target}")
     schema = StructType.fromJson(json.loads(row["schema"]))
     columns = row["columns"].split(",") if row["columns"] else []
-    return _read_or_empty(spark, row["path"], schema, columns)
+    return read_or_empty(spark, row["path"], schema, columns)

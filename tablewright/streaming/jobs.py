@@ -51,10 +51,10 @@ def _run_twice(start) -> None:
 def audit_stream_query(changes: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Append audit rows of a streaming change feed to a Parquet folder sink, exactly once.
 
-    Copies are dropped by ``change_id`` across batches and restarts.  No watermark: late rows
+    Copies are dropped by ``change_id`` across batches and restarts; changes that log nothing keep no state.  No watermark: late rows
     are kept, however late.
     """
-    rows = changes.dropDuplicates(["change_id"]).where(logged(TRACKED))
+    rows = changes.where(logged(TRACKED)).dropDuplicates(["change_id"])
     op = F.col("op")
     out = rows.select(
         "stmt_seq", "product_id", op.alias("change_type"),
