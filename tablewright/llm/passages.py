@@ -5,6 +5,10 @@ a text form a Cartesian tree by hash: a node covers all stretches in which it is
 a node with its reach, a compact window, stands for all those stretches at once, so a text needs
 only few windows.  Two texts with a passage in common have windows with the same smallest shingle.
 Windows are joined on it, and the passages within them are confirmed on the texts.
+
+A window is compared with the first text under its smallest shingle alone, which may have less of the
+passage than later ones.  Where such windows stay without a passage, all runs of words around that
+shingle are therefore looked up as they are, so no copy is missed.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.tables import stored
@@ -102,6 +106,93 @@ def common_passages(source: np.ndarray, first: dict[int, int], other: np.ndarray
     return found
 
 
+def window_factors() -> np.ndarray:
+    """What shingles are multiplied with under each hash function."""
+    random = np.random.default_rng(11).integers(0, 1 << 63, HASHES, np.uint64)
+    return random * np.uint64(2) + np.uint64(1)
+
+
+def find_runs(shingles: np.ndarray, smallest: np.ndarray, covered: list[tuple[int, int]],
+              words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of the runs of ``words`` words that have one of ``smallest``.
+
+    Each of ``smallest`` is the least shingle of a run under the first hash function.  Runs within
+    the ``covered`` stretches, given by first word and the word after the last one, are left out.
+    """
+    least = words - SHINGLE + 1
+    if len(shingles) < least:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    low = np.lib.stride_tricks.sliding_window_view(shingles * window_factors()[0], least).min(axis=1)
+    open_runs = np.isin(low, smallest)
+    for start, end in covered:
+        open_runs[start:max(end - words + 1, start)] = False
+    at = np.flatnonzero(open_runs)
+    runs = np.full(len(at), words, np.uint64)
+    for k in (*range(0, least - 1, SHINGLE), least - 1):
+        runs = (runs ^ shingles[at + k]) * _MIX
+        runs ^= runs >> np.uint64(29)
+    return at, runs
+
+
+def missed_copies(texts: DataFrame, windows: DataFrame, sources: DataFrame, found: DataFrame,
+                  words: int) -> DataFrame:
+    """Copied runs of ``words`` words that ``found`` lacks, in its columns, with the first text.
+
+    Every run of ``words`` words lies in one window under the first hash function, and its copies in
+    windows with the same smallest shingle.  So only runs in windows that share theirs are listed,
+    one row for each, and the first text with a run is its source.
+    """
+    covered = found.groupBy(F.col("doc_id").alias("id")).agg(
+        F.collect_list(F.struct("start_word", "end_word")).alias("covered"))
+    shared = stored(windows.filter("turn = 0").join(sources, "smallest").join(covered, "id", "left")
+                    .select("smallest", "id", ((F.col("source") < F.col("id")) & ~F.coalesce(
+                        F.exists("covered", lambda one: (
+                            one.start_word <= F.shiftright("reach", 32)) & (
+                            F.col("reach").bitwiseAND(F.lit(0xFFFFFFFF)) + SHINGLE - 1
+                            <= one.end_word)), F.lit(False))).alias("open")), "shared")
+    unsettled = stored(shared.filter("open").select("smallest").distinct(), "unsettled")
+    wanted = stored(shared.join(unsettled, "smallest").groupBy("id").agg(
+        F.collect_set("smallest").alias("smallest")).join(covered, "id", "left"), "wanted")
+
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one, text, smallest, covered in zip(*batch.columns, strict=True):
+                at, runs = find_runs(
+                    shingle_row(text.as_py()), smallest.values.to_numpy().view(np.uint64),
+                    [(part["start_word"], part["end_word"]) for part in covered.as_py() or []], words)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(runs.view(np.int64)), pa.array(np.full(len(at), one.as_py(), np.int64)),
+                     pa.array(at)], names=["run", "id", "word"])
+
+    runs = stored(texts.toDF("id", "text").join(wanted, "id").select(
+        "id", "text", "smallest", "covered").mapInArrow(list_runs, "run long, id long, word long"),
+        "runs")
+    first = stored(runs.groupBy("run").agg(F.min(F.struct("id", "word")).alias("first"),
+                                           F.max("id").alias("last"))
+                   .filter("first.id < last").select(
+                       "run", F.col("first.id").alias("source_id"),
+                       F.col("first.word").alias("source_word")), "first_runs")
+    return runs.join(first, "run").filter("source_id < id").select(
+        F.col("id").alias("doc_id"), F.col("word").alias("start_word"),
+        (F.col("word") + words).alias("end_word"), "source_id", "source_word",
+        F.lit(1.0).alias("similarity"))
+
+
+def join_overlapping(found: DataFrame) -> DataFrame:
+    """One passage for all those that overlap and have the same source, as similar as the least."""
+    order = Window.partitionBy("doc_id", "source_id").orderBy("start_word", "end_word")
+    reached = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = (F.col("start_word") >= F.coalesce(reached, F.lit(0))).cast("int")
+    return (found.withColumn("apart", apart)
+            .withColumn("stretch", F.sum("apart").over(order.rowsBetween(
+                Window.unboundedPreceding, Window.currentRow)))
+            .groupBy("doc_id", "source_id", "stretch").agg(
+                F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"),
+                F.min_by("source_word", "start_word").alias("source_word"),
+                F.min("similarity").alias("similarity"))
+            .select(found.columns))
+
+
 def shared_passages(docs: DataFrame, words: int = 50, percent: int = 80) -> DataFrame:
     """Passages of ``words`` words or more that a row of ``docs`` shares with an earlier one.
 
@@ -115,25 +206,26 @@ def shared_passages(docs: DataFrame, words: int = 50, percent: int = 80) -> Data
     least = words - SHINGLE + 1
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors = np.random.default_rng(11).integers(0, 1 << 63, HASHES, np.uint64) * np.uint64(
-            2) + np.uint64(1)
+        factors = window_factors()
         for batch in batches:
-            keys, rows, reach = [], [], []
+            keys, rows, reach, turns = [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 shingles = shingle_row(text.as_py())
-                for factor in factors:
+                for turn, factor in enumerate(factors):
                     hashes = shingles * factor
                     for left, at, right in compact_windows(hashes, least):
                         keys.append(hashes[at])
                         rows.append(row)
                         reach.append(left << 32 | right)
+                        turns.append(turn)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.array(keys, np.uint64).astype(np.int64)),
-                 batch.column(0).take(pa.array(rows, pa.int64())), pa.array(reach, pa.int64())],
-                names=["smallest", "id", "reach"])
+                 batch.column(0).take(pa.array(rows, pa.int64())), pa.array(reach, pa.int64()),
+                 pa.array(turns, pa.int32())], names=["smallest", "id", "reach", "turn"])
 
     texts = docs.select("doc_id", "text")
-    windows = stored(texts.mapInArrow(cover, "smallest long, id long, reach long"), "windows")
+    windows = stored(texts.mapInArrow(cover, "smallest long, id long, reach long, turn int"),
+                     "windows")
     sources = stored(windows.groupBy("smallest").agg(F.min("id").alias("source"),
                                                      F.max("id").alias("last"))
                      .filter("source < last").drop("last"), "sources")
@@ -176,12 +268,14 @@ def shared_passages(docs: DataFrame, words: int = 50, percent: int = 80) -> Data
     reached = F.array_join(F.slice(
         F.regexp_extract_all("text", F.lit(r"\S+"), F.lit(0)), F.col("left") + 1,
         F.col("right") - F.col("left") + SHINGLE - 1), " ")
-    return (others.union(own).join(held, "id")
-            .withColumn("text", F.when(F.col("left") >= 0, reached).otherwise(F.col("text")))
-            .repartition("source", "slice")
-            .sortWithinPartitions("source", "slice", "left")
-            .mapInArrow(confirm, "doc_id long, start_word long, end_word long, source_id long, "
-                                 "source_word long, similarity double"))
+    found = stored(
+        others.union(own).join(held, "id")
+        .withColumn("text", F.when(F.col("left") >= 0, reached).otherwise(F.col("text")))
+        .repartition("source", "slice")
+        .sortWithinPartitions("source", "slice", "left")
+        .mapInArrow(confirm, "doc_id long, start_word long, end_word long, source_id long, "
+                             "source_word long, similarity double"), "passages")
+    return join_overlapping(found.union(missed_copies(texts, windows, sources, found, words)))
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
