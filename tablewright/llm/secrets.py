@@ -30,6 +30,8 @@ KNOWN = [
 KINDS = [kind for kind, *_ in KNOWN] + ["random"]
 #: Candidates for the tests.  Shorter strings don't tell random from text.
 CANDIDATE = rf"(?<![A-Za-z0-9+/_-])[{ALPHANUMERIC}+/_-]{{20,}}(?![^\x00-\x7F])"
+#: Odds below this count as this, so that every candidate has a logarithm.
+LEAST_ODDS = 1e-300
 #: What a text must have for each kind to be looked for.
 GATES = {"assign": lambda text: contains_any(F.lower(text), ["passw", "secret", "token", "api"]),
          "access": lambda text: F.contains(text, F.lit("AKIA")),
@@ -61,7 +63,7 @@ def random_odds(token: Column) -> Column:
     serial = F.sqrt(n) * total(F.transform(codes, lambda code, k: F.coalesce(
         (code - mean) * (F.get(codes, k + 1) - mean), F.lit(0.0)))) / F.greatest(spread, F.lit(1.0))
     worst = F.greatest(uneven, F.abs(runs), F.abs(serial))
-    return F.least(F.lit(1.0), 6 * F.exp(-worst * worst / 2))
+    return F.greatest(F.lit(LEAST_ODDS), F.least(F.lit(1.0), 6 * F.exp(-worst * worst / 2)))
 
 
 def as_kind(spans: Column, kind: int) -> Column:
