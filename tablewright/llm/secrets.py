@@ -29,7 +29,8 @@ KNOWN = [
 ]
 KINDS = [kind for kind, *_ in KNOWN] + ["random"]
 #: Candidates for the tests.  Shorter strings don't tell random from text.
-CANDIDATE = rf"(?<![A-Za-z0-9+/_-])[{ALPHANUMERIC}+/_-]{{20,}}(?![^\x00-\x7F])"
+SHORTEST = 20
+CANDIDATE = rf"(?<![A-Za-z0-9+/_-])[{ALPHANUMERIC}+/_-]{{{SHORTEST},}}(?![^\x00-\x7F])"
 #: Odds below this count as this, so that every candidate has a logarithm.
 LEAST_ODDS = 1e-300
 #: What a text must have for each kind to be looked for.
@@ -76,19 +77,39 @@ def count_kind(spans: str, kind: int) -> Column:
     return F.size(F.filter(spans, lambda one: one.kind == kind)).cast("bigint")
 
 
+def outside(one: Column, known: Column) -> Column:
+    """What is left of the span ``one`` between the spans ``known``, sorted by start."""
+    def part(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), F.substring(
+            one.value, start - one.start + 1, end - start).alias("value"))
+
+    def cut(state: Column, other: Column) -> Column:
+        gap = F.when(other.start > state.at, F.array(part(state.at, other.start)))
+        return F.struct(F.greatest(state.at, other.end).alias("at"), F.concat(
+            state.parts, F.coalesce(gap, F.array().cast(SPANS))).alias("parts"))
+
+    start = F.struct(one.start.alias("at"), F.array().cast(SPANS).alias("parts"))
+    within = F.filter(known, lambda other: (other.start < one.end) & (one.start < other.end))
+    return F.aggregate(within, start, cut, lambda state: F.when(state.at < one.end, F.concat(
+        state.parts, F.array(part(state.at, one.end)))).otherwise(state.parts))
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the spans of known forms, and the other candidates with their odds."""
+    """``doc_id``, the spans of known forms, and the other candidates with their odds.
+
+    A candidate that a known form is part of is tested in the parts around it.
+    """
     text = F.coalesce("text", F.lit(""))
     none = F.array().cast(SPANS)
     found = docs.select("doc_id", text.alias("text")).select("doc_id", *(
         F.when(GATES[kind](F.col("text")), F.filter(
             find_spans(F.col("text"), pattern, group), lambda one: F.length(one.value) >= least))
         .otherwise(none).alias(kind)
-        for kind, pattern, group, least in [*KNOWN, ("random", CANDIDATE, 0, 20)]))
+        for kind, pattern, group, least in [*KNOWN, ("random", CANDIDATE, 0, SHORTEST)]))
     known = F.concat(*(as_kind(F.col(kind), rank) for rank, (kind, *_) in enumerate(KNOWN)))
     found = found.select("doc_id", F.array_sort(known).alias("known"), "random")
-    apart = F.filter("random", lambda one: ~F.exists("known", lambda other: (
-        (other.start < one.end) & (one.start < other.end))))
+    apart = F.filter(F.flatten(F.transform("random", lambda one: outside(one, F.col("known")))),
+                     lambda one: one.end - one.start >= SHORTEST)
     return found.select("doc_id", "known", F.transform(apart, lambda one: F.struct(
         one.start.alias("start"), one.end.alias("end"), random_odds(one.value).alias("odds")))
         .alias("tested"))
