@@ -146,6 +146,8 @@ def find_links(members: DataFrame, visitors: DataFrame, texts: DataFrame, size:
                     sets.append(own)
                     signs.append(bits)
                     continue
+                if not ids:  # none of the arena's members fell into this tile
+                    continue
                 if table is None:
                     table = np.array(signs), np.array([len(x) for x in sets])
                 apart = np.bitwise_count(table[0] ^ bits).sum(axis=1)
