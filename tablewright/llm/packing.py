@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate
@@ -28,6 +29,9 @@ from tablewright.sources.tables import read_table
 #: Splits text into the pieces that byte-pair merges never cross.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
+#: White space as the split pattern sees it, and the longest that is left to that pattern.
+SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+LONG_SPACE = 100_000
 #: Tokens in a size class; a piece is planned as if it filled its class.
 GRAIN = 8
 
@@ -40,6 +44,24 @@ def load_encoding(rank_lines: bytes) -> tiktoken.Encoding:
                              special_tokens={})
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of ``text``, special tokens being ordinary text.
+
+    The split pattern overflows the stack on very long white space, so that is cut out first, at
+    the places where the pattern would cut: all of it is one piece, less the last character if
+    text follows.
+    """
+    ids, start = [], 0
+    if len(text) > LONG_SPACE:
+        for space in SPACE.finditer(text):
+            if space.end() - space.start() > LONG_SPACE:
+                end = space.end() - (space.end() < len(text))
+                ids += encoding.encode_ordinary(text[start:space.start()])
+                ids += encoding._encode_single_piece(text[space.start():end])
+                start = end
+    return ids + encoding.encode_ordinary(text[start:])
+
+
 def cut_documents(docs: DataFrame, rank_file: str, window: int = 2048, end_id: int = 1,
                   keep_ids: bool = False) -> DataFrame:
     """One row per piece of at most ``window`` tokens of each row's ``text``.
@@ -64,7 +86,7 @@ def cut_documents(docs: DataFrame, rank_file: str, window: int = 2048, end_id: i
         for batch in batches:
             rows, made = [], []
             for row, text in enumerate(batch.column(1)):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encode_text(encoding, text.as_py() or ""), end_id], "<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start:start + window]
                     size_class = -(-len(piece) // GRAIN)
