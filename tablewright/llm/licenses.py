@@ -1,7 +1,8 @@
 """Licenses that texts name, found by ordered signature rules.
 
 Each license has patterns for its names; each way of citing a license is a form with a priority.
-Together they make several hundred rules.  A rule runs only on texts that contain its keyword.
+Together they make several hundred rules.  Further rules know licenses by the sentences of their
+texts and standard notices, which need not name them.  A rule runs only on texts that contain its keyword.
 Where detections overlap, one that lies within another of the same or a higher priority is dropped,
 so "GPL" inside "LGPL version 2.1" doesn't count.  All of it is built-in functions.
 """
@@ -97,17 +98,72 @@ FORMS = [
     (4, 0.8, "licen", "@~(style~|public~|general~public~)?licen[sc]e"),
     (5, 0.7, "terms", "(under|subject~to)~(the~)?(terms|conditions)~of~(the~)?@"),
 ]
+#: Openings that several licenses share.
+BSD = "redistribution~and~use~in~source~and~binary~forms"
+ISC = ("permission~to~use~copy~modify~and~(or~)?distribute~this~software~for~any~purpose~with~or~"
+       "without~fee~is~hereby~granted")
+TERMS = "(under~the~terms~of~)?(the~)?gnu"
+ISSUED = "general~public~license~as~published~by~the~free~software~foundation~(either~)?version"
+#: Sentences of license texts and standard notices: label, keyword and pattern.  "%" is up to 1,500
+#: characters of any kind; with it a variant's rule spans, and so replaces, the general one.
+SENTENCES = [
+    ("mit", "obtaining", "permission~is~hereby~granted~free~of~charge~to~any~person~obtaining~a~copy~"
+                         "of~this~software~and~associated~documentation~files"),
+    ("bsd", "redistribution", f"{BSD}~with~or~without~modification"),
+    ("bsd-2-clause", "redistribution",
+     f"{BSD}%provided~with~the~distribution~this~software~is~provided"),
+    ("bsd-3-clause", "redistribution",
+     f"{BSD}%provided~with~the~distribution~(3~)?(neither~)?the~names?~of"),
+    ("bsd-4-clause", "advertising", f"{BSD}%all~advertising~materials~mentioning~features~or~use"),
+    ("apache-1.1", "redistribution",
+     f"{BSD}%the~end~user~documentation~included~with~the~redistribution"),
+    ("isc", "hereby", f"{ISC}~provided~that"),
+    ("0bsd", "hereby", f"{ISC}~the~software~is~provided"),
+    ("zlib", "misrepresented", "the~origin~of~this~software~must~not~be~misrepresented"),
+    ("apache-2", "perpetual", "grants~to~you~a~perpetual~worldwide~non~exclusive~no~charge~royalty~"
+                              "free~irrevocable~copyright~license"),
+    ("apache-2", "apache", "apache~org~licenses~license~2~0"),
+    ("gpl-2", "gnu", f"{TERMS}~{ISSUED}~2"),
+    ("gpl-2", "freedom", "the~licenses~for~most~software~are~designed~to~take~away~your~freedom~to~"
+                         "share~and~change~it~by~contrast~the~gnu~general~public~license"),
+    ("gpl-3", "gnu", f"{TERMS}~{ISSUED}~3"),
+    ("gpl-3", "copyleft", "the~gnu~general~public~license~is~a~free~copyleft~license"),
+    ("lgpl-2.1", "lesser", f"{TERMS}~lesser~{ISSUED}~2~1"),
+    ("lgpl-2.1", "lesser", "this~license~the~lesser~general~public~license~applies~to~some~specially~"
+                           "designated~software"),
+    ("lgpl-3", "lesser", f"{TERMS}~lesser~{ISSUED}~3"),
+    ("lgpl-3", "lesser", "this~version~of~the~gnu~lesser~general~public~license~incorporates~the~"
+                         "terms~and~conditions~of~version~3"),
+    ("agpl-3", "affero", f"{TERMS}~affero~{ISSUED}~3"),
+    ("agpl-3", "affero", "the~gnu~affero~general~public~license~is~a~free~copyleft~license"),
+    ("mpl-2", "mozilla", "this~source~code~form~is~subject~to~the~terms~of~the~mozilla~public~license~"
+                         "v~2~0"),
+    ("mpl-2", "licensable", "other~than~patent~or~trademark~licensable~by~such~contributor"),
+    ("boost-1", "obtaining", "permission~is~hereby~granted~free~of~charge~to~any~person~or~"
+                             "organization~obtaining~a~copy~of~the~software~and~accompanying"),
+    ("unlicense", "unencumbered", "this~is~free~and~unencumbered~software~released~into~the~public~"
+                                  "domain"),
+    ("wtfpl", "fuck", "you~just~do~what~the~fuck~you~want~to"),
+    ("postgresql", "agreement", "permission~to~use~copy~modify~and~distribute~this~software~and~its~"
+                                "documentation~for~any~purpose~without~fee~and~without~a~written~"
+                                "agreement"),
+]
 #: Texts without any of these words can't match a rule.
 GATE = ["license", "licence", "spdx", "released", "distributed", "published", "available", "terms",
-        "conditions"]
+        "conditions", "permission", "redistribution", "misrepresented", "perpetual",
+        "apache", "gnu", "licensable", "unencumbered", "fuck"]
 
 
 def signature_rules() -> list[tuple[int, float, str, str, str, str]]:
-    """Every form of every name: priority, certainty, label, two keywords and the pattern."""
-    return [(priority, certainty, label, keyword, form_keyword,
-             f"(?i:(?<!{WORD})" + form.replace("@", f"({name})").replace("~?", f"(?:{GAP})?")
-             .replace("~", GAP) + f"(?!{WORD}))")
-            for priority, certainty, form_keyword, form in FORMS for label, keyword, name in NAMES]
+    """Every form of every name, and the sentences: priority, certainty, label, two keywords, pattern."""
+    def spelled(pattern: str) -> str:
+        gaps = pattern.replace("~?", f"(?:{GAP})?").replace("~", GAP).replace("%", r"[\s\S]{0,1500}?")
+        return f"(?i:(?<!{WORD}){gaps}(?!{WORD}))"
+
+    named = [(priority, certainty, label, keyword, form_keyword, spelled(form.replace("@", f"({name})")))
+             for priority, certainty, form_keyword, form in FORMS for label, keyword, name in NAMES]
+    return named + [(1, 1.0, label, keyword, keyword, spelled(sentence))
+                    for label, keyword, sentence in SENTENCES]
 
 
 def count_words(text: Column) -> Column:
