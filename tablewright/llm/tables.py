@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +26,10 @@ def text_key(column: Column | str) -> Column:
     """A string that differs for different values and is never null, to join and group on."""
     column = F.col(column) if isinstance(column, str) else column
     return F.coalesce(F.concat(F.lit("="), column.cast("string")), F.lit("null"))
+
+
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds what it makes of a few texts only."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
