@@ -16,7 +16,7 @@ issued afterwards by ``number_audit`` in ``(stmt_seq, key)`` order.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import distinct_from
 from tablewright.operators.identity import assign_ids
-from tablewright.operators.mutate import Mutation
+from tablewright.operators.mutate import Mutation, check_write
 from tablewright.spec import TableSpec, WriteContext
 
 TRACKED = ("name", "price")
@@ -105,12 +105,16 @@ Write = Callable[[DataFrame, WriteContext], Mutation]
 
 
 def apply_audited(table: DataFrame, writes: Sequence[Write], spec: TableSpec, ctx: WriteContext,
-                  last_audit_id: int = 0) -> tuple[DataFrame, DataFrame, WriteContext]:
+                  last_audit_id: int = 0, check: bool = False,
+                  related: Mapping[str, DataFrame] | None = None,
+                  children: Sequence[tuple[DataFrame, str]] = ()) -> tuple[DataFrame, DataFrame, WriteContext]:
     """Apply ``writes`` in order with auditing on.
 
     Each write sees the state the previous one produced.  Their change feeds are unioned and
     turned into one audit log, numbered by ``(stmt_seq, key)``: write order, then key.
-    Returns the final table, the numbered audit rows and the advanced context.
+    Returns the final table, the numbered audit rows and the advanced context.  With ``check`` each
+    write must keep the declared rules at its turn, even if a later one would repair it; one that
+    doesn't cancels them all, as nothing has been returned or written by then (see ``check_write``).
     """
     key = spec.primary_key[0]
     tracked = spec.audited or TRACKED
@@ -118,6 +122,8 @@ def apply_audited(table: DataFrame, writes: Sequence[Write], spec: TableSpec, ct
     state = table
     for write in writes:
         result = write(state, ctx)
+        if check:
+            check_write(result, spec, related, children)
         state, ctx = result.table, result.ctx
         feeds.append(result.changes)
     feed = reduce(lambda a, b: a.unionByName(b), feeds)

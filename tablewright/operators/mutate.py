@@ -45,13 +45,13 @@ def image_columns(spec: TableSpec) -> list[str]:
             if c.name not in spec.primary_key and c.default != "now" and c.name != spec.last_modified]
 
 
-def _feed(rows: DataFrame, spec: TableSpec, ctx: WriteContext, op: str,
+def _feed(rows: DataFrame, spec: TableSpec, ctx: WriteContext, op: str | Column,
           old: Column | None, new: Column | None, key: Column | None = None) -> DataFrame:
     struct_type = "struct<" + ",".join(f"{c}:{spec.column(c).dtype}" for c in image_columns(spec)) + ">"
     pk = spec.primary_key[0]
     return rows.select(
         F.lit(ctx.stmt_seq).cast("bigint").alias("stmt_seq"),
-        F.lit(op).alias("op"),
+        (F.lit(op) if isinstance(op, str) else op).alias("op"),
         (key if key is not None else F.col(pk)).alias(pk),
         (old if old is not None else F.lit(None)).cast(struct_type).alias("old"),
         (new if new is not None else F.lit(None)).cast(struct_type).alias("new"),
@@ -181,6 +181,36 @@ def delete_where(table: DataFrame, pred: Column, spec: TableSpec, ctx: WriteCont
     return Mutation(table.where(~matched), changes, ctx)
 
 
+def check_write(result: Mutation, spec: TableSpec, related: Mapping[str, DataFrame] | None = None,
+                children: Sequence[tuple[DataFrame, str]] = ()) -> None:
+    """Refuse a write that leaves a changed row with a broken rule, or a child without its parent.
+
+    ``related`` holds the parents by table name, ``children`` rows that refer to the table and the
+    column in which they do.  Only changed rows are checked, against the whole next table.
+    """
+    pk, what = spec.primary_key[0], f"write {result.ctx.stmt_seq} to {spec.name}"
+    changed = result.changes.select(pk, "op")
+    kept = result.table.join(changed.where("op <> 'DELETE'"), pk, "left_semi")
+    _check_rows(kept, spec, related, what)
+    require_valid(primary_key_rows(result.table.select(pk), pk).join(
+        changed, pk, "left_semi").withColumn("rule", F.lit("primary_key")), what)
+    _check_unique(kept, result.table, spec, what, spec.unique)
+    for child, column in children:
+        blocking = check_referenced(child, changed.where("op = 'DELETE'"), column, pk)
+        require_valid(blocking.select(F.col(column).alias("referenced")), what)
+
+
+def table_difference(before: DataFrame, after: DataFrame, spec: TableSpec, ctx: WriteContext) -> DataFrame:
+    """The change feed of one statement that turns the table ``before`` into ``after``."""
+    pk, columns = spec.primary_key[0], image_columns(spec)
+    old, new = (rows.select(pk, F.struct(*columns).alias(name))
+                for rows, name in ((before, "__old"), (after, "__new")))
+    old_image, new_image = F.col("__old"), F.col("__new")
+    both = old.join(new, pk, "full").where(~old_image.eqNullSafe(new_image))
+    op = F.when(old_image.isNull(), "INSERT").when(new_image.isNull(), "DELETE").otherwise("UPDATE")
+    return _feed(both, spec, ctx, op, old_image, new_image)
+
+
 def percent_factor(pct) -> Decimal | None:
     """``1 + pct / 100`` as an exact decimal; at most six decimal places of ``pct``."""
     if pct is None:

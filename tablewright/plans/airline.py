@@ -31,7 +31,7 @@ from tablewright.plans.common import (
 )
 from tablewright.session import new_location
 from tablewright.sources.datasets import write_new
-from tablewright.sources.growing import GrowingTable
+from tablewright.sources.growing import GrowingTable, run_name
 
 # ---------------------------------------------------------------- flight reports
 
@@ -449,13 +449,13 @@ def book_flights(spark: SparkSession, root: str, run_date: dt.date | None = None
     """Book the distinct requests; append the bookings and the rejects to tables at ``target``.
 
     Booking ids go on from the stored bookings and from earlier runs at ``target``; repeating
-    ``run`` (by default the run date) books nothing.  Without ``target`` the tables are new.
+    ``run``, which a ``target`` needs, books nothing.  Without ``target`` the tables are new.
     """
     t = Tables(spark, root)
     day = run_date or write_context().today
     bookings = t.raw("bookings")
     start = max_value(bookings, "booking_id") if last_id is None else last_id
-    base, run = target or new_location(spark, "booked"), run or day.isoformat()
+    base, run = target or new_location(spark, "booked"), run_name(target, run)
 
     def build(last: int) -> DataFrame:
         booked, rejected = book_requests(t.distinct("booking_requests"), t.raw("flights"),

@@ -16,6 +16,13 @@ _RUNS = (StructType().add("run", "string").add("part", "string").add("rows", "lo
          .add("first_id", "long").add("last_id", "long").add("schema", "string"))
 
 
+def run_name(target: str | None, run: str | None) -> str:
+    """``run``, which may only be left out for a new table: a default would hide a second feed."""
+    if target is not None and not run:
+        raise ValueError("name the run: the table at target keeps each name once")
+    return run or "first"
+
+
 class GrowingTable:
     """A table at ``path`` whose runs are committed one by one, with the last id they issued.
 

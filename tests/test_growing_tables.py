@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from tablewright.plans import airline, blog
-from tablewright.sources.growing import GrowingTable
+from tablewright.sources.growing import GrowingTable, run_name
 
 import seeds
 
@@ -49,7 +49,8 @@ def test_two_booking_days_share_one_table(spark, scratch):
         rows.write.parquet(f"{scratch}/{name}.parquet")
     last = tables["bookings"].count()
     for day in (1, 2, 1):
-        booked = airline.book_flights(spark, scratch, dt.date(2026, 3, day), target=f"{scratch}/out")
+        booked = airline.book_flights(spark, scratch, dt.date(2026, 3, day), target=f"{scratch}/out",
+                                      run=f"day {day}")
         assert [r.booking_id for r in booked.collect()] == [last + day]
     assert GrowingTable(spark, f"{scratch}/out/bookings").read().count() == 2
     rejects = GrowingTable(spark, f"{scratch}/out/rejects").read().collect()
@@ -69,3 +70,9 @@ def test_later_sign_ups_meet_the_names_already_taken(spark, scratch):
     refused = GrowingTable(spark, f"{scratch}/out/refused").read().collect()
     assert sorted((r.signup_id, r.rule) for r in refused) == [
         (1, "username_unique"), (3, "username_unique"), (4, "username_required"), (5, "username_length")]
+
+
+def test_a_lasting_table_needs_a_name_for_each_run():
+    with pytest.raises(ValueError):
+        run_name("/data/log", None)
+    assert run_name(None, None) and run_name("/data/log", "march") == "march"

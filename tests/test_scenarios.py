@@ -93,6 +93,24 @@ def test_four_writes_give_three_audit_rows(spark):
     assert stamped[2] == stamped[3] == seeds.NOW.replace(tzinfo=None)
 
 
+def test_one_bad_write_cancels_the_whole_script(spark):
+    products = seeds.products(spark)
+    ctx = write_context(seeds.NOW, "tester", {"products": 3})
+    writes = _four_writes(spark, products)
+    final, log, _ = apply_audited(products, writes, PRODUCTS, ctx, check=True)
+    assert (final.count(), log.count()) == (3, 3)
+
+    def price(value):
+        return lambda t, c: update_where(t, F.col("product_id") == 3, {"price": F.lit(Decimal(value))}, PRODUCTS, c)
+
+    # The last write would repair the third.
+    with pytest.raises(ValidationError, match="write 3"):
+        apply_audited(products, [*writes[:2], price("-1"), price("1")], PRODUCTS, ctx, check=True)
+    orders = spark.createDataFrame([(1,)], "product long")
+    with pytest.raises(ValidationError, match="write 4"):
+        apply_audited(products, writes, PRODUCTS, ctx, check=True, children=[(orders, "product")])
+
+
 # ---------------------------------------------------------------- rules S1 to S19
 
 
