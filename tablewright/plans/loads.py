@@ -3,7 +3,7 @@
 A load collapses exact copies, conforms the rows to the declared types, validates every
 declared rule (children against the *accepted* rows of their parents), writes accepted rows
 and a quarantine of rejected rows with every broken rule, and reports the counts.  Outputs go
-to a fixed target as versioned datasets (``sources.replace_dataset``), so a rerun replaces the
+to a fixed target as versioned datasets (``sources.datasets``), so a rerun replaces the
 earlier outputs without deleting anything and gives the same tables.  Accepted and rejected
 rows leave in one write, split by outcome; the counts come from the written
 files, in one aggregation per table.
@@ -20,7 +20,7 @@ from tablewright.operators.rows import distinct_rows
 from tablewright.operators.schema import conform_schema
 from tablewright.plans.common import Tables
 from tablewright.session import work_root
-from tablewright.sources.datasets import read_current, refuse_overlap, replace_dataset, replace_split
+from tablewright.sources.datasets import read_current, refuse_overlap, replace_datasets, replace_split
 from tablewright.spec import TableSpec
 
 REPORT_SCHEMA = "table_name string, rows_read bigint, rows_distinct bigint, rows_accepted bigint, rows_rejected bigint"
@@ -72,22 +72,17 @@ def load_blog_tables(spark: SparkSession, root: str, target: str | None = None)
 
 def reload_dimensions(spark: SparkSession, frames: dict[str, DataFrame], specs: dict[str, TableSpec],
                       target: str, strict: bool = False) -> None:
-    """Validate, then replace each dataset of ``frames`` at ``target``.
+    """Check all ``frames``, then replace their datasets at ``target`` together.
 
-    A target holding any input file is refused before anything is written.  The violations
-    found are written beside each dataset; with ``strict`` any violation cancels the reload.
+    A target holding any input file is refused before anything is written.  The broken rules found
+    are written beside the datasets.  With ``strict`` any of them leaves all datasets as they were.
     """
     refuse_overlap(target, frames.values())
-    checks = {}
-    for name, df in frames.items():
-        violations = validate(df, specs[name])
-        if strict:
-            require_valid(violations, f"reload of {name}")
-        checks[name] = violations
-    for name, df in frames.items():
-        # Writing the violations runs the checks, so the old version stays until they are done.
-        replace_dataset(checks[name], target, f"{name}_violations")
-        replace_dataset(df, target, name)
+    replace_datasets({f"{name}_violations": validate(df, specs[name]) for name, df in frames.items()}, target)
+    if strict:
+        for name in frames:
+            require_valid(read_current(spark, target, f"{name}_violations"), f"reload of {name}")
+    replace_datasets(frames, target)
 
 
 def reload_dimension_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -3,15 +3,15 @@
 Overwriting a Parquet folder that the written DataFrame also reads deletes the input before it
 is read.  So every new table state goes to a folder no earlier write used (``write_new``), and a
 dataset that must be *replaced* at a fixed target is kept as versions plus commit records
-(``replace_dataset``): readers take the newest committed version, older versions stay
-untouched, and a crash before the commit record leaves the previous version current.
+(``replace_datasets``): readers take the newest committed version, older versions stay
+untouched, and a crash before the commit record leaves the previous version current.  One record
+can name several datasets, which are then replaced together or not at all.  One writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import time
 import uuid
 from collections.abc import Iterable
 from urllib.parse import unquote
@@ -41,32 +41,54 @@ def refuse_overlap(target: str, frames: Iterable[DataFrame]) -> None:
                 raise ValueError(f"target {target} holds input file {f}; refusing to write")
 
 
-def _commits_path(target: str, name: str) -> str:
-    return f"{target.rstrip('/')}/{name}/_commits"
+_COMMIT = "version string, name string, path string, columns string, schema string"
 
 
-def _new_version() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def read_commits(spark: SparkSession, target: str) -> DataFrame | None:
+    """Every commit record at ``target``, or None before the first one."""
+    try:
+        return (spark.read.schema(_COMMIT).option("recursiveFileLookup", "true")
+                .parquet(f"{target.rstrip('/')}/_commits"))
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
 
 
-def _commit(spark: SparkSession, target: str, name: str, version: str, path: str,
-            columns: list[str], schema: str) -> None:
-    record = spark.createDataFrame([(version, path, ",".join(columns), schema)],
-                                   "version string, path string, columns string, schema string")
-    record.coalesce(1).write.mode("errorifexists").parquet(f"{_commits_path(target, name)}/{version}")
+def new_version(spark: SparkSession, target: str) -> str:
+    """One more than the last committed version, so no clock decides which one is newer."""
+    commits = read_commits(spark, target)
+    last = None if commits is None else commits.agg(F.max("version")).first()[0]
+    return f"{int(last.split('-')[0]) + 1 if last else 1:012d}-{uuid.uuid4().hex[:8]}"
 
 
-def replace_dataset(df: DataFrame, target: str, name: str) -> str:
-    """Make ``df`` the current content of dataset ``name`` at ``target``.
+def commit(spark: SparkSession, target: str, version: str,
+            datasets: dict[str, tuple[str, list[str], StructType]]) -> None:
+    """Make new contents current, all in one record: each dataset's path, columns and schema."""
+    rows = [(version, name, path, ",".join(columns), schema.json())
+            for name, (path, columns, schema) in datasets.items()]
+    spark.createDataFrame(rows, _COMMIT).coalesce(1).write.mode("errorifexists").parquet(
+        f"{target.rstrip('/')}/_commits/{version}")
 
-    The rows go to a new version folder; a one-row commit record written afterwards makes
-    that version current.  Returns the version folder.
+
+def replace_datasets(frames: dict[str, DataFrame], target: str) -> None:
+    """Make each of ``frames`` the current content of the dataset of its name, all or none.
+
+    The rows go to new folders; one record written after the last of them makes all current.
     """
-    version = _new_version()
-    path = f"{target.rstrip('/')}/{name}/{version}"
-    df.write.mode("errorifexists").parquet(path)
-    _commit(df.sparkSession, target, name, version, path, df.columns, df.schema.json())
-    return path
+    spark = next(iter(frames.values())).sparkSession
+    version = new_version(spark, target)
+    written = {}
+    for name, df in frames.items():
+        path = f"{target.rstrip('/')}/{name}/{version}"
+        df.write.mode("errorifexists").parquet(path)
+        written[name] = (path, df.columns, df.schema)
+    commit(spark, target, version, written)
+
+
+def replace_dataset(df: DataFrame, target: str, name: str) -> None:
+    """Make ``df`` the current content of dataset ``name`` at ``target``."""
+    replace_datasets({name: df}, target)
 
 
 def replace_split(df: DataFrame, target: str, column: str,
@@ -77,17 +99,17 @@ def replace_split(df: DataFrame, target: str, column: str,
     write serves all datasets, instead of one pass over the rows per dataset.  Returns the
     published rows of each part, plus the whole written split (with ``column``) under ``None``.
     """
-    version = _new_version()
+    spark, rest = df.sparkSession, df.drop(column)
+    version = new_version(spark, target)
     base = f"{target.rstrip('/')}/_split/{version}"
     df.write.mode("errorifexists").partitionBy(column).parquet(base)
-    rest = df.drop(column)
-    spark = df.sparkSession
     written: dict = {None: read_or_empty(spark, base, df.schema, df.columns)}
+    datasets = {}
     for value, (name, columns) in parts.items():
-        schema = rest.select(*columns).schema
         path = f"{base}/{column}={value}"
-        _commit(spark, target, name, version, path, columns, schema.json())
+        datasets[name] = (path, columns, rest.select(*columns).schema)
         written[value] = read_or_empty(spark, path, rest.schema, columns)
+    commit(spark, target, version, datasets)
     return written
 
 
@@ -102,20 +124,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType, columns: l
 
 
 def _current(spark: SparkSession, target: str, name: str):
-    try:
-        commits = (spark.read.option("recursiveFileLookup", "true")
-                   .parquet(_commits_path(target, name)))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return commits.orderBy(F.col("version").desc()).first()
-
-
-def current_version(spark: SparkSession, target: str, name: str) -> str | None:
-    """The newest committed version of dataset ``name``, or None if there is none."""
-    row = _current(spark, target, name)
-    return row["version"] if row else None
+    commits = read_commits(spark, target)
+    return None if commits is None else commits.where(F.col("name") == name).orderBy(
+        F.col("version").desc()).first()
 
 
 def read_current(spark: SparkSession, target: str, name: str) -> DataFrame:

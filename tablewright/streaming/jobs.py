@@ -7,7 +7,8 @@ and returns the sink's content.
 
 State: redelivered copies are dropped with streaming deduplication on the row key, whose
 state grows with the number of distinct keys and lives in the checkpoint (RocksDB state store
-by default in ``tablewright.session``).  The hourly counts bound their state with a watermark.
+by default in ``tablewright.session``), as a copy or a late row may come at any time.  What a batch
+carries on from earlier ones is read from the last batch alone.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.catalog import BOOKING_STATUSES, BOOKINGS, PRODUCTS
-from tablewright.functions.columns import exceeds_length, utc_instant, utc_wall_clock
+from tablewright.functions.columns import exceeds_length
 from tablewright.operators.audit import TRACKED, audit_columns, logged
 from tablewright.operators.changes import fold_aggregates, fold_finish
 from tablewright.operators.identity import assign_ids
@@ -28,7 +29,7 @@ from tablewright.plans.airline import booking_rows, request_rules
 from tablewright.plans.common import Tables, write_context
 from tablewright.plans.inventory import PRODUCT_VALUES
 from tablewright.session import new_location
-from tablewright.sources.datasets import read_current, replace_dataset
+from tablewright.sources.parted import PartedTable
 from tablewright.streaming.sinks import BatchSink, read_stream
 
 
@@ -118,15 +119,15 @@ def booking_rules(bookings: DataFrame, flights: DataFrame, passengers: DataFrame
 def quarantine_query(bookings: DataFrame, flights: DataFrame, passengers: DataFrame, sink: str,
                      checkpoint: str, once: bool = True) -> StreamingQuery:
     """Validate arriving bookings; clean rows and rejected rows with their rules, once each."""
-    checked = booking_rules(bookings.dropDuplicates(["booking_id"]), flights, passengers)
     out = BatchSink(sink)
 
     def each(df: DataFrame, batch_id: int) -> None:
-        df = out.stage(batch_id, df)
+        arrived = out.stage(batch_id, df, flights.sparkSession)
+        df = out.stage(batch_id, booking_rules(arrived, flights, passengers))
         out.write(batch_id, {"clean": df.where(F.size("rules") == 0).drop("rules"),
                              "quarantine": df.where(F.size("rules") > 0).select("booking_id", "rules")})
 
-    return _start(checked.writeStream.foreachBatch(each), checkpoint, once)
+    return _start(bookings.dropDuplicates(["booking_id"]).writeStream.foreachBatch(each), checkpoint, once)
 
 
 def quarantine_bookings_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -141,28 +142,24 @@ def book_query(requests: DataFrame, flights: DataFrame, passengers: DataFrame, r
                last_id: int, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Book arriving requests with the batch job's rules; ids continue across batches.
 
-    Each batch numbers its accepted requests after the last id issued by the committed
-    batches before it (kept in a one-row ``ledger`` output), so a replayed batch issues the
-    same ids and no id is ever reused.
+    Each batch numbers its accepted requests after the last id issued by the batch before it (kept
+    in a one-row ``ledger`` output), so a replayed batch issues the same ids and no id is ever reused.
     """
-    checked = request_rules(requests.dropDuplicates(["request_id"]), flights, passengers)
     out = BatchSink(sink)
 
     def each(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        ledger = out.read(spark, "ledger")
-        prev = last_id
-        if ledger is not None:
-            row = ledger.where(F.col("batch_id") < batch_id).agg(F.max("last_id").alias("m")).first()
-            prev = last_id if row["m"] is None else max(int(row["m"]), last_id)
-        df = out.stage(batch_id, df)
+        ledger = out.previous(spark, "ledger", batch_id)
+        prev = last_id if ledger is None else ledger.first()["last_id"]
+        arrived = out.stage(batch_id, df, flights.sparkSession)
+        df = out.stage(batch_id, request_rules(arrived, flights, passengers))
         accepted = df.where(F.size("rules") == 0).drop("rules")
         count = accepted.count()
         booked = booking_rows(assign_ids(accepted, "booking_id", ["requested_at", "request_id"], prev), run_date)
         mark = spark.createDataFrame([(prev + count,)], "last_id bigint")
         out.write(batch_id, {"bookings": booked, "rejects": df.where(F.size("rules") > 0), "ledger": mark})
 
-    return _start(checked.writeStream.foreachBatch(each), checkpoint, once)
+    return _start(requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(each), checkpoint, once)
 
 
 def book_flights_stream(spark: SparkSession, root: str, run_date: dt.date | None = None,
@@ -182,47 +179,56 @@ def book_flights_stream(spark: SparkSession, root: str, run_date: dt.date | None
 # ---------------------------------------------------------------- requests over time
 
 
-def hourly_requests_query(requests: DataFrame, sink: str, checkpoint: str, lateness: str = "14 days",
+def hourly_requests_query(requests: DataFrame, sink: str, checkpoint: str, waiting: str = "14 days",
                           once: bool = True) -> StreamingQuery:
-    """Distinct requests per hour of request time, each window appended once it is final.
+    """Distinct requests per hour of request time, late ones included.
 
-    The watermark trails the latest request time by ``lateness``; copies are dropped within
-    it, and a window is written when the watermark passes its end.
+    A window is reported once the latest request time seen is more than ``waiting`` past its end; a
+    request that arrives for it later has its row reported again, corrected.  Until then it is kept
+    in the ``pending`` output, which each batch takes over from the one before.
     """
-    events = requests.withColumn("__event", utc_instant("requested_at"))
-    distinct = events.withWatermark("__event", lateness).dropDuplicatesWithinWatermark(["request_id"])
-    counts = distinct.groupBy(F.window("__event", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("requests"))
-    out = counts.select(utc_wall_clock("w.start").alias("window_start"),
-                        utc_wall_clock("w.end").alias("window_end"), "requests")
-    return _start(out.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, once)
-
-
-def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Windows still held in the aggregation state (not yet final), read from the checkpoint."""
-    meta = spark.read.format("state-metadata").load(checkpoint)
-    op = meta.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()["operatorId"]
-    state = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
-    window = state.schema["key"].dataType.fieldNames()[0]
-    value = state.schema["value"].dataType.fieldNames()[0]
-    return state.select(utc_wall_clock(f"key.{window}.start").alias("window_start"),
-                        utc_wall_clock(f"key.{window}.end").alias("window_end"),
-                        F.col(f"value.{value}").cast("bigint").alias("requests"))
+    hour = F.window("requested_at", "1 hour")
+    counts = (requests.dropDuplicates(["request_id"]).groupBy(hour.alias("w"))
+              .agg(F.count(F.lit(1)).alias("requests"), F.max("requested_at").alias("latest"))
+              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "requests", "latest"))
+    out = BatchSink(sink)
+
+    def each(df: DataFrame, batch_id: int) -> None:
+        df = out.stage(batch_id, df)
+        waited = out.previous(df.sparkSession, "pending", batch_id)
+        seen = df.agg(F.max("latest").alias("latest"))
+        if waited is not None:
+            seen = seen.union(out.previous(df.sparkSession, "seen", batch_id)).agg(F.max("latest").alias("latest"))
+            df = df.unionByName(waited.join(df, "window_start", "left_anti"))
+        latest = seen.first()["latest"]
+        over = F.col("window_end") + F.expr(f"INTERVAL {waiting}") < F.lit(latest).cast("timestamp_ntz")
+        over = F.coalesce(over, F.lit(False))
+        out.write(batch_id, {"reported": df.where(over), "pending": df.where(~over), "seen": seen})
+
+    return _start(counts.writeStream.outputMode("update").foreachBatch(each), checkpoint, once)
+
+
+def read_hourly_requests(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest report of every window, and the windows still pending now that the input has ended."""
+    reports = BatchSink(sink).read(spark, "reported").unionByName(BatchSink(sink).read(spark, "pending"))
+    last = reports.groupBy("window_start", "window_end").agg(F.max_by("requests", "batch_id").alias("requests"))
+    return last.select("window_start", "window_end", F.col("requests").cast("bigint").alias("requests"))
 
 
 def request_counts_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Final hourly counts: windows the stream has emitted plus those still open at the end."""
+    """Requests per hour after the whole input has been streamed, however late some of them came."""
     base = new_location(spark, "request_counts_hourly_stream")
     _run_twice(lambda: hourly_requests_query(read_stream(spark, root, "booking_requests"),
                                              f"{base}/sink", f"{base}/checkpoint"))
-    closed = spark.read.parquet(f"{base}/sink")
-    return closed.unionByName(open_windows(spark, f"{base}/checkpoint"))
+    return read_hourly_requests(spark, f"{base}/sink")
 
 
 def lateness_query(requests: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Flag each arriving request whose time is behind the latest request time seen before it.
 
     Arrival order is file order and, within a file, row order.  Each batch carries the latest
-    time of all committed batches before it in a one-row ``high_water`` output.
+    time of all batches before it in a one-row ``high_water`` output.
     """
     arrivals = requests.select(
         "*", F.col("_metadata.file_modification_time").alias("__file_time"),
@@ -231,10 +237,8 @@ def lateness_query(requests: DataFrame, sink: str, checkpoint: str, once: bool =
 
     def each(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        marks = out.read(spark, "high_water")
-        prev = None
-        if marks is not None:
-            prev = marks.where(F.col("batch_id") < batch_id).agg(F.max("latest").alias("m")).first()["m"]
+        mark = out.previous(spark, "high_water", batch_id)
+        prev = None if mark is None else mark.first()["latest"]
         flagged = out.stage(batch_id, flag_late(df, ["__file_time", "__file", "__row"], prev))
         latest = flagged.agg(F.max("requested_at").alias("latest"))
         if prev is not None:
@@ -275,30 +279,32 @@ def upsert_query(products: DataFrame, changes: DataFrame, target: str, checkpoin
 
     The per-product aggregates of the batch fold are maxima and sets, so the streaming
     aggregation merges batches in any arrival order and a copy changes nothing.  In update
-    mode a batch yields the complete aggregate of each product it touched; the next table
-    version is the previous one with those products refolded from their starting rows, so a
-    batch reads the current table once and never the earlier batches.  A replayed batch
-    refolds the same products from the same aggregates, which gives the same version.
+    mode a batch yields the complete aggregate of each product it touched.  The table is kept in
+    parts, of which only those with a touched product are rewritten, with these products refolded
+    from their starting rows.  A replayed batch refolds the same products from the same aggregates,
+    which gives the same rows.
     """
     state = fold_aggregates(changes, "product_id", PRODUCT_VALUES, with_inserts=True)
-    columns = PRODUCTS.names
+    table = products_table(products, target)
     batches = BatchSink(f"{target}/_batches")
 
     def each(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
         df = batches.stage(batch_id, df)
-        try:
-            previous = read_current(spark, target, "products")
-        except FileNotFoundError:
-            previous = products.select(*columns)
         touched = df.select("product_id")
-        kept = previous.join(touched, "product_id", "left_anti")
-        starting = products.join(touched, "product_id", "left_semi")
-        refolded = fold_finish(starting, df, "product_id", PRODUCT_VALUES)
-        replace_dataset(kept.select(*columns).unionByName(refolded.select(*columns)), target, "products")
 
-    writer = state.writeStream.outputMode("update").foreachBatch(each)
-    return _start(writer, checkpoint, once)
+        def refold(rows: DataFrame) -> DataFrame:
+            starting = products.join(touched, "product_id", "left_semi")
+            refolded = fold_finish(starting, df, "product_id", PRODUCT_VALUES)
+            return rows.join(touched, "product_id", "left_anti").unionByName(refolded).select(*PRODUCTS.names)
+
+        table.update(touched, refold)
+
+    return _start(state.writeStream.outputMode("update").foreachBatch(each), checkpoint, once)
+
+
+def products_table(products: DataFrame, target: str) -> PartedTable:
+    """The upserted products at ``target``, which start as ``products``."""
+    return PartedTable(products.select(*PRODUCTS.names), target, "products", "product_id")
 
 
 def products_apply_changes_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -306,7 +312,7 @@ def products_apply_changes_stream(spark: SparkSession, root: str) -> DataFrame:
     base = new_location(spark, "products_apply_changes_stream")
     _run_twice(lambda: upsert_query(products, read_stream(spark, root, "product_changes"),
                                     f"{base}/table", f"{base}/checkpoint"))
-    return read_current(spark, f"{base}/table", "products")
+    return products_table(products, f"{base}/table").read(spark)
 
 
 __all__ = ["BOOKINGS", "audit_stream", "book_flights_stream", "bookings_stream_counts",

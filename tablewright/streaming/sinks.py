@@ -63,14 +63,27 @@ class BatchSink:
         record.coalesce(1).write.mode("errorifexists").parquet(
             f"{self.root}/_commits/batch_id={batch_id}/attempt={attempt}")
 
-    def stage(self, batch_id: int, df: DataFrame) -> DataFrame:
+    def stage(self, batch_id: int, df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
         """Materialize one micro-batch once, so later outputs do not recompute its plan.
 
-        Staged rows live beside the outputs and are never read through the commits.
+        Staged rows live beside the outputs and are never read through the commits.  A stream's own
+        session plans without adaptive execution; with another ``spark`` joins split crowded keys.
         """
         path = f"{self.root}/_staged/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
-        return df.sparkSession.read.parquet(path)
+        return (spark or df.sparkSession).read.parquet(path)
+
+    def previous(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
+        """Output ``name`` of the batch before ``batch_id``; None for the first batch.
+
+        Batches follow one another without gaps, so what each one carries on from the last is read
+        from there alone, however long the stream has run.
+        """
+        if batch_id == 0:
+            return None
+        record = spark.read.parquet(f"{self.root}/_commits/batch_id={batch_id - 1}")
+        attempt = record.agg(F.min(F.col("attempt").cast("string"))).first()[0]
+        return spark.read.parquet(f"{self.root}/{name}/batch_id={batch_id - 1}/attempt={attempt}")
 
     def _chosen(self, spark: SparkSession) -> DataFrame | None:
         try:

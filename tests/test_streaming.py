@@ -18,7 +18,6 @@ from tablewright.operators.audit import audit_rows
 from tablewright.operators.changes import fold_changes
 from tablewright.plans.inventory import PRODUCT_VALUES, stock_change_history
 from tablewright.plans.compare import normalize_rows
-from tablewright.sources.datasets import read_current
 from tablewright.streaming import jobs
 from tablewright.streaming.sinks import BatchSink, read_folder_stream
 
@@ -94,7 +93,7 @@ def test_upsert_stream_matches_batch_fold_out_of_order(spark, scratch):
     schema = spark.read.parquet(f"{src}/part000").schema
     _run_in_two_sessions(lambda: jobs.upsert_query(products, read_folder_stream(spark, src, schema, 1),
                                                    f"{scratch}/table", f"{scratch}/ck"))
-    got = read_current(spark, f"{scratch}/table", "products")
+    got = jobs.products_table(products, f"{scratch}/table").read(spark)
     batch = fold_changes(products, spark.createDataFrame(_changes(), CHANGE_SCHEMA), "product_id", PRODUCT_VALUES)
     assert normalize_rows(got.collect()) == normalize_rows(batch.select(*got.columns).collect())
     prices = {r["product_id"]: r["price"] for r in got.collect()}
@@ -172,11 +171,31 @@ def test_hourly_counts_equal_batch_counts(spark, scratch):
     schema = spark.read.parquet(f"{src}/part000").schema
     _run_in_two_sessions(lambda: jobs.hourly_requests_query(read_folder_stream(spark, src, schema, 1),
                                                             f"{scratch}/sink", f"{scratch}/ck"))
-    got = spark.read.parquet(f"{scratch}/sink").unionByName(jobs.open_windows(spark, f"{scratch}/ck"))
+    got = jobs.read_hourly_requests(spark, f"{scratch}/sink")
     counts = sorted((r["window_start"], r["requests"]) for r in got.collect())
     assert counts == [(at(1), 2), (at(2), 1), (at(3), 1), (at(5), 1), (at(60), 1)]
 
 
+def test_requests_months_late_correct_their_window(spark, scratch):
+    march, may = dt.datetime(2026, 3, 1, 10), dt.datetime(2026, 5, 1, 10)
+
+    def request(number, at):
+        return (number, 1, 1, "1A", at + dt.timedelta(minutes=number))
+
+    batches = [[request(1, march)], [request(2, may)], [request(3, march), request(1, march)],
+               [request(4, may), request(5, march - dt.timedelta(days=300))]]
+    src = _stream_in(spark, scratch, batches, REQUEST_SCHEMA)
+    schema = spark.read.parquet(f"{src}/part000").schema
+    _run_in_two_sessions(lambda: jobs.hourly_requests_query(read_folder_stream(spark, src, schema, 1),
+                                                            f"{scratch}/sink", f"{scratch}/ck"))
+    found = jobs.read_hourly_requests(spark, f"{scratch}/sink").collect()
+    assert sorted((r.window_start, r.requests) for r in found) == [
+        (march - dt.timedelta(days=300), 1), (march, 2), (may, 2)]
+    reports = BatchSink(f"{scratch}/sink").read(spark, "reported").collect()
+    assert sorted((r.window_start, r.requests, r.batch_id) for r in reports) == [
+        (march - dt.timedelta(days=300), 1, 3), (march, 1, 1), (march, 2, 2)]
+
+
 def test_lateness_flags_match_a_brute_force_scan(spark, scratch):
     def at(h):
         return dt.datetime(2026, 3, 1) + dt.timedelta(hours=h)
@@ -235,7 +254,7 @@ def test_upsert_stream_refolds_reinserted_products_across_batches(spark, scratch
     schema = spark.read.parquet(f"{src}/part000").schema
     _run_in_two_sessions(lambda: jobs.upsert_query(products, read_folder_stream(spark, src, schema, 1),
                                                    f"{scratch}/table", f"{scratch}/ck"))
-    got = read_current(spark, f"{scratch}/table", "products")
+    got = jobs.products_table(products, f"{scratch}/table").read(spark)
     batch = fold_changes(products, spark.createDataFrame(changes, CHANGE_SCHEMA), "product_id", PRODUCT_VALUES)
     assert normalize_rows(got.collect()) == normalize_rows(batch.select(*got.columns).collect())
     names = {r["product_id"]: r["name"] for r in got.collect()}
