@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.tables import stored, text_key
+from tablewright.llm.tables import few_rows, stored, text_key
 from tablewright.sources.tables import read_table
 
 LANGUAGES = ("de", "en", "es", "fr")
@@ -77,7 +77,7 @@ def identify_languages(docs: DataFrame, languages: tuple[str, ...] = LANGUAGES,
     table = docs.sparkSession.sparkContext.broadcast(fit_characters(docs, languages, sample))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             scores = []
             for text in batch.column(3):
                 runs = byte_runs(text.as_py())
