@@ -239,8 +239,8 @@ def with_rules(df: DataFrame, spec: TableSpec, related: Mapping[str, DataFrame]
     if unique:
         for i, u in enumerate(spec.unique):
             dup = (df.where(F.col(u).isNotNull()).groupBy(u).agg(F.count(F.lit(1)).alias("__n"))
-                     .where(F.col("__n") > 1).select(F.col(u).alias(f"__u{i}"), F.lit(True).alias(f"__u{i}_dup")))
-            out = out.join(dup, F.col(u) == F.col(f"__u{i}"), "left")
+                     .where(F.col("__n") > 1).select(u, F.lit(True).alias(f"__u{i}_dup")))
+            out = join_groups(out, dup, [u], "left")
             flags[f"{spec.column(u).rule_prefix}_unique"] = F.col(f"__u{i}_dup").isNotNull()
     for i, fk in enumerate(spec.foreign_keys):
         parent = (related or {}).get(fk.parent)

@@ -56,9 +56,10 @@ def dated_versions(initial: DataFrame, changes: DataFrame, key: str, values: Seq
     # An UPDATE of an absent row leaves it absent.
     after = F.when((F.col("op") != "UPDATE") | F.col("before").isNotNull(), F.col("after"))
     turns = (state.withColumn("after", after).where(~F.col("after").eqNullSafe(F.col("before")))
-             .withColumns({"__starts": F.col("after").isNotNull(), "__at": F.struct(*TURN, at)}))
+             .withColumns({"__starts": F.col("after").isNotNull(), "__first": F.col("after").isNotNull().cast("int"),
+                           "__at": F.struct(*TURN, at)}))
     numbered = ordered_extremes(turns, TURN, [key], min_after={"__end": "__at"},
-                                count_before={"__earlier": "__starts"})
+                                sum_before={"__earlier": "__first"})
     return numbered.where("__starts").select(
         key, (F.col("__earlier") + 1).alias("version"), *[F.col(f"after.{v}") for v in values],
         F.col(at).alias("valid_from"), F.col(f"__end.{at}").alias("valid_to"))

@@ -13,14 +13,14 @@ from tablewright.session import ensure_checkpoint_dir
 def ordered_extremes(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (),
                      max_before: Mapping[str, str] | None = None,
                      min_after: Mapping[str, str] | None = None,
-                     count_before: Mapping[str, str] | None = None,
+                     sum_before: Mapping[str, str] | None = None,
                      partitions: int | None = None) -> DataFrame:
     """Add running extremes over the rows of each ``partition_by`` group in ``order_by`` order.
 
     ``max_before`` maps an output column to a value column: the largest value among the
     group's rows strictly earlier in order.  ``min_after`` likewise gives the smallest value
-    among the rows strictly later.  ``count_before`` maps an output column to a boolean column:
-    how many of the strictly earlier rows have it true.  ``order_by`` must be unique within a group; rows whose
+    among the rows strictly later.  ``sum_before`` maps an output column to a whole-number
+    column: the sum over the rows strictly earlier, 0 for the first.  ``order_by`` must be unique within a group; rows whose
     group key is null form one group.
 
     Rows are range-partitioned on the group key and order (balanced whatever the key skew, so
@@ -34,7 +34,7 @@ def ordered_extremes(df: DataFrame, order_by: Sequence[str], partition_by: Seque
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys, order = list(partition_by), list(order_by)
-    before, after, counted = dict(max_before or {}), dict(min_after or {}), dict(count_before or {})
+    before, after, summed = dict(max_before or {}), dict(min_after or {}), dict(sum_before or {})
     ranged = (df.repartitionByRange(n, *keys, *order).withColumn("__range", F.spark_partition_id())
                 .checkpoint(eager=True))
 
@@ -50,12 +50,12 @@ def ordered_extremes(df: DataFrame, order_by: Sequence[str], partition_by: Seque
         out = out.withColumn(f"__local_{name}", F.max(value).over(earlier))
     for name, value in after.items():
         out = out.withColumn(f"__local_{name}", F.min(value).over(later))
-    for name, value in counted.items():
-        out = out.withColumn(f"__local_{name}", F.count_if(value).over(earlier))
+    for name, value in summed.items():
+        out = out.withColumn(f"__local_{name}", F.coalesce(F.sum(value).over(earlier), F.lit(0)))
 
     aggs = [F.max(v).alias(f"__part_{k}") for k, v in before.items()]
     aggs += [F.min(v).alias(f"__part_{k}") for k, v in after.items()]
-    aggs += [F.count_if(v).alias(f"__part_{k}") for k, v in counted.items()]
+    aggs += [F.sum(v).alias(f"__part_{k}") for k, v in summed.items()]
     per_range = ranged.groupBy("__range", *keys).agg(*aggs)
     forward = Window.partitionBy(*keys).orderBy("__range") if keys else Window.orderBy("__range")
     backward = (Window.partitionBy(*keys).orderBy(F.col("__range").desc()) if keys
@@ -65,8 +65,8 @@ def ordered_extremes(df: DataFrame, order_by: Sequence[str], partition_by: Seque
     carried_cols += [F.min(f"__part_{k}").over(backward.rowsBetween(Window.unboundedPreceding, -1))
                      .alias(f"__carried_{k}") for k in after]
     carried_cols += [F.sum(f"__part_{k}").over(forward.rowsBetween(Window.unboundedPreceding, -1))
-                     .alias(f"__carried_{k}") for k in counted]
-    names = [*before, *after, *counted]
+                     .alias(f"__carried_{k}") for k in summed]
+    names = [*before, *after, *summed]
     carried = (per_range.select("__range", *[F.col(k).alias(f"__key_{k}") for k in keys], *carried_cols)
                         .where(F.greatest(*[F.col(f"__carried_{k}").isNotNull() for k in names])
                                if len(names) > 1 else F.col(f"__carried_{names[0]}").isNotNull()))
@@ -75,7 +75,7 @@ def ordered_extremes(df: DataFrame, order_by: Sequence[str], partition_by: Seque
     joined = out.join(F.broadcast(carried.withColumnRenamed("__range", "__carried_range")), match, "left")
     results = {k: F.greatest(F.col(f"__local_{k}"), F.col(f"__carried_{k}")) for k in before}
     results |= {k: F.least(F.col(f"__local_{k}"), F.col(f"__carried_{k}")) for k in after}
-    results |= {k: F.col(f"__local_{k}") + F.coalesce(f"__carried_{k}", F.lit(0)) for k in counted}
+    results |= {k: F.col(f"__local_{k}") + F.coalesce(f"__carried_{k}", F.lit(0)) for k in summed}
     return joined.select(*df.columns, *[results[k].alias(k) for k in names])
 
 

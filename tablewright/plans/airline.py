@@ -436,7 +436,8 @@ def book_requests(requests: DataFrame, flights: DataFrame, passengers: DataFrame
     Bookings are numbered ``last_id + 1, ...`` without gaps in order of request time, then
     request id, so a rerun with the same inputs gives the same bookings.
     """
-    checked = request_rules(requests, flights, passengers)
+    checked = requests.sparkSession.read.parquet(
+        write_new(request_rules(requests, flights, passengers), "checked_requests"))
     accepted = checked.where(F.size("rules") == 0).drop("rules")
     rejected = checked.where(F.size("rules") > 0)
     numbered = assign_ids(accepted, "booking_id", ["requested_at", "request_id"], last_id)
@@ -585,7 +586,8 @@ def clean_passenger_emails(spark: SparkSession, root: str) -> DataFrame:
     known = passengers.select("passenger_id", "email", loose_text("email").alias("clean")).where("clean <> ''")
     owners = known.groupBy("clean").agg(
         F.coalesce(F.min(F.when(F.col("email") == F.col("clean"), F.col("passenger_id"))),
-                   F.min("passenger_id")).alias("holder_id"))
+                   F.min("passenger_id")).alias("holder_id"),
+        F.max(F.col("email") != F.col("clean")).alias("wanted")).where("wanted").drop("wanted")
     changes = join_groups(known.where("email <> clean"), owners, ["clean"])
     changes = spark.read.parquet(write_new(changes, "email_changes"))
     write_new(changes.where("passenger_id <> holder_id"), "refused_email_changes")

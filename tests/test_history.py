@@ -68,8 +68,8 @@ def test_states_and_versions_equal_a_replay(tables):
 
 
 def test_a_busy_row_spans_several_ranges(spark, tables):
-    rows = tables[1].withColumn("n", F.lit(True))
-    seen = ordered_extremes(rows, ["stmt_seq", "change_id"], ["key"], count_before={"earlier": "n"})
+    rows = tables[1].withColumn("n", F.lit(1))
+    seen = ordered_extremes(rows, ["stmt_seq", "change_id"], ["key"], sum_before={"earlier": "n"})
     ranges = seen.where("key = 1").select(F.spark_partition_id()).distinct().count()
     assert ranges > 1
     assert sorted(r.earlier for r in seen.where("key = 1").collect()) == list(range(300))
