@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
-from tablewright.llm.tables import stored
+from tablewright.llm.tables import some_rows, stored
 from tablewright.sources.tables import read_table
 
 #: Trees, vectors in a leaf on average, and share of a node's vectors that go to both sides.
@@ -121,7 +121,7 @@ def compare_leaves(classes: DataFrame, width: int, depth: int, least: float,
                    seed: int) -> DataFrame:
     """Rows (a, b, n): links that span the groups in a leaf, and ``n`` links found for ``a``."""
     spark = classes.sparkSession
-    drawn = classes.orderBy(F.xxhash64("id")).limit(SAMPLE if depth else 1).select("embedding")
+    drawn = some_rows(classes, "id", SAMPLE if depth else 1, classes.count()).select("embedding")
     sample = np.array([row.embedding for row in drawn.toLocalIterator()], np.float64)
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     forest = spark.sparkContext.broadcast(grow_forest(sample, depth, seed))

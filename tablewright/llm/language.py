@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.tables import few_rows, stored, text_key
+from tablewright.llm.tables import few_rows, some_rows, stored, text_key
 from tablewright.sources.tables import read_table
 
 LANGUAGES = ("de", "en", "es", "fr")
@@ -46,9 +46,10 @@ def fit_characters(docs: DataFrame, languages: tuple[str, ...], sample: int) ->
     Fitted on up to ``sample`` rows that declare each language, drawn by a hash of their id.
     """
     counts = np.full((BUCKETS, len(languages)), 0.05)
+    declared = dict(docs.filter(F.col("declared").isin(*languages)).groupBy("declared").count().collect())
     for column, language in enumerate(languages):
-        drawn = (docs.filter((F.col("declared") == language) & F.col("text").isNotNull())
-                 .orderBy(F.xxhash64("doc_id")).limit(sample).select("text"))
+        own = docs.filter((F.col("declared") == language) & F.col("text").isNotNull())
+        drawn = some_rows(own, "doc_id", sample, declared.get(language, 0)).select("text")
         parts = drawn.mapInArrow(_count_runs, "runs array<long>")
         for part in parts.toLocalIterator():
             counts[:, column] += part.runs

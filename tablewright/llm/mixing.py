@@ -46,14 +46,17 @@ def split_budget(leaves: DataFrame, levels: list[str], weights: Mapping[str, Map
     ``leaves`` has a row per leaf with ``supply``; the sum of all budgets is ``budget``, or the
     whole supply of nodes with a positive weight if that is less.
     """
+    given = {level: choose(F.col(level), {f"={k}": v for k, v in weights.get(level, {}).items()},
+                           1.0).cast("double") for level in levels}
+    # What lies below a weight of zero gets nothing, so no node may count on its supply either.
+    for weight in given.values():
+        leaves = leaves.filter(weight > 0)
     supply = leaves.agg(F.coalesce(F.sum("supply"), F.lit(0.0))).first()[0]
     above = None
     for depth, level in enumerate(levels):
         path, parent = levels[:depth + 1], levels[:depth]
-        given = choose(F.col(level), {f"={k}": v for k, v in weights.get(level, {}).items()}, 1.0)
-        # A child with weight zero gets nothing, so it supplies nothing either.
         nodes = (leaves.groupBy(*path).agg(F.sum("supply").alias("supply"))
-                 .withColumn("weight", given.cast("double")).filter("weight > 0 and supply > 0"))
+                 .withColumn("weight", given[level]).filter("supply > 0"))
         nodes = nodes.join(above, parent) if parent else nodes.withColumn(
             "budget", F.lit(float(min(supply, budget))))
         family = Window.partitionBy(*parent)
@@ -79,13 +82,13 @@ def mix(docs: DataFrame, key: str, tokens: Column, levels: Mapping[str, Column],
     nulls are a value of their own.  ``budget`` defaults to the tokens of ``docs``.  A leaf supplies
     its tokens ``max_epochs`` times at most.  In its last epoch it gives the prefix of a seeded
     order whose tokens fit the budget; rows without tokens cost nothing and stay as long as the
-    prefix reaches them.  Returns the columns of ``docs`` and ``mix_epoch``, counted from 0.  Rows
-    that repeat a key are drawn together.
+    prefix reaches them.  Returns the columns of ``docs`` and ``mix_epoch``, counted from 0, in
+    place of any column of that name.  Rows that repeat a key are drawn together.
 
     Only keys, leaves and token counts are written and sorted; ``docs`` itself is filtered where it
     is read.
     """
-    names = list(levels)
+    docs, names = docs.drop("mix_epoch"), list(levels)
     place = {f"mix_{name}": text_key(column) for name, column in levels.items()}
     path = list(place)
     light = stored(docs.select(F.col(key).alias("key"), tokens.cast("bigint").alias("tokens"),

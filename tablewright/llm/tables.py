@@ -28,6 +28,19 @@ def text_key(column: Column | str) -> Column:
     return F.coalesce(F.concat(F.lit("="), column.cast("string")), F.lit("null"))
 
 
+def some_rows(rows: DataFrame, key: str, most: int, count: int) -> DataFrame:
+    """``most`` of the about ``count`` rows of a table, drawn by a hash of ``key``.
+
+    They are the same whatever the table's layout.  A bound on the hash leaves hardly more than
+    ``most`` rows, so the task that sorts them never sees many, however large the table is.
+    """
+    place = F.xxhash64(key)
+    enough = (most + 10 * most ** 0.5 + 10) / max(count, 1)
+    if enough < 1:
+        rows = rows.filter(place < int(enough * 2 ** 64) - 2 ** 63)
+    return rows.orderBy(place).limit(most)
+
+
 def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that a task holds what it makes of a few texts only."""
     for batch in batches:
