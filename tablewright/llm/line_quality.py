@@ -20,11 +20,30 @@ SYMBOL = r"[#*$%&|<>]"
 SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*[\x20\x09-\x0D]*$"""
 #: Separators between links.  A line with three or more, one for every five words, is navigation.
 SEPARATORS = [" | ", " > ", " » ", " · ", " • ", " / "]
+#: What sites say around their texts, in lower case.
 BOILERPLATE = [
+    # English
     "accept cookies", "accept all cookies", "we use cookies", "enable javascript",
     "privacy policy", "terms of use", "terms of service", "all rights reserved",
     "sign up for our", "subscribe to our", "click here to", "back to top", "skip to content",
     "skip to main content",
+    # German
+    "cookies akzeptieren", "cookies zustimmen", "wir verwenden cookies", "wir nutzen cookies",
+    "javascript aktivieren", "aktivieren sie javascript", "datenschutzerklärung",
+    "nutzungsbedingungen", "alle rechte vorbehalten", "newsletter abonnieren",
+    "abonnieren sie unseren", "klicken sie hier", "zurück nach oben", "zum seitenanfang",
+    "zum inhalt springen", "direkt zum inhalt",
+    # French
+    "accepter les cookies", "accepter tous les cookies", "nous utilisons des cookies",
+    "activer javascript", "politique de confidentialité", "conditions d'utilisation",
+    "conditions d’utilisation", "mentions légales", "tous droits réservés", "abonnez-vous à notre",
+    "inscrivez-vous à notre", "cliquez ici pour", "retour en haut", "aller au contenu",
+    # Spanish
+    "aceptar cookies", "aceptar las cookies", "aceptar todas las cookies", "utilizamos cookies",
+    "usamos cookies", "habilitar javascript", "política de privacidad", "términos de uso",
+    "condiciones de uso", "aviso legal", "todos los derechos reservados", "suscríbete a nuestr",
+    "suscríbase a nuestr", "haga clic aquí", "haz clic aquí", "volver arriba",
+    "saltar al contenido", "ir al contenido",
 ]
 
 
@@ -35,7 +54,8 @@ def bad_line(line: Column) -> Column:
                  / len(mark) for mark in SEPARATORS), F.lit(0))
     return (~F.substring(line, -8, 8).rlike(SENTENCE_END)
             | (contains_any(line, SEPARATORS) & (links >= 3) & (links * 5 >= words))
-            | ((F.length(line) < 300) & contains_any(F.lower(line), BOILERPLATE))
+            | ((F.length(line) < 300) & F.exists(F.array(F.lower(line)),
+                                                 lambda low: contains_any(low, BOILERPLATE)))
             | (line.rlike(SYMBOL) & (F.regexp_count(line, F.lit(SYMBOL)) * 5 > words * 2)))
 
 
@@ -79,8 +99,8 @@ def clean_lines(docs: DataFrame, least_kept: float = 0.5) -> DataFrame:
     Returns ``doc_id``; ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
     ``n_repeat_words`` of the whole text; ``base_failed`` for texts under 50 words or with more than
     half their words in repeated three-word windows; ``kept``, false for those and for texts that
-    keep less than ``least_kept`` of the characters of their distinct lines; and ``clean_text``.  A null text counts as
-    empty, and so fails.  Repeated rows are judged alike; other columns are ignored.
+    keep less than ``least_kept`` of the characters of their distinct lines; and ``clean_text``.  A
+    null text counts as empty, and so fails.  Repeated rows are judged alike; other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     parts = docs.select("doc_id", text.alias("text")).select(
@@ -92,7 +112,7 @@ def clean_lines(docs: DataFrame, least_kept: float = 0.5) -> DataFrame:
         F.regexp_count("text", F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         repeated_words(F.col("words")).cast("bigint").alias("n_repeat_words"),
-        F.length(F.array_join(F.array_distinct("lines"), "")).alias("before"),
+        F.length(F.array_join(F.array_distinct("lines"), "\n")).alias("before"),
         F.array_join(F.filter(F.array_distinct("lines"), lambda line: ~bad_line(line)), "\n")
         .alias("clean_text"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

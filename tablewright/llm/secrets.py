@@ -1,9 +1,9 @@
 """Passwords, keys and tokens in texts: known forms, and strings too random to be words.
 
 Any long run of letters and digits is a candidate.  Its encoding is inferred from its characters,
-and three tests ask whether it could be random in that encoding: chi-squared for even use of the
-alphabet, runs for the changes between lower case, upper case and digits, and the correlation of
-neighbours.  Over the whole corpus, candidates of like length are then tested together: those that
+and four tests ask whether it could be random in that encoding: chi-squared for even use of the
+alphabet, runs for the changes between lower case, upper case and digits, the correlation of
+neighbours, and how many neighbours are letters that words often have side by side.  Over the whole corpus, candidates of like length are then tested together: those that
 can be told from random at a controlled false-discovery rate are ordinary text, and the rest are
 secrets.  All of it is built-in functions.
 """
@@ -30,7 +30,14 @@ KNOWN = [
 KINDS = [kind for kind, *_ in KNOWN] + ["random"]
 #: Candidates for the tests.  Shorter strings don't tell random from text.
 SHORTEST = 20
-CANDIDATE = rf"(?<![A-Za-z0-9+/_-])[{ALPHANUMERIC}+/_-]{{{SHORTEST},}}(?![^\x00-\x7F])"
+CANDIDATE = rf"(?<![A-Za-z0-9+/_-])[{ALPHANUMERIC}+/_-]{{{SHORTEST},}}+(?!\p{{IsLatin}})"
+#: Pairs of letters that are frequent in English, German, French or Spanish words.
+PAIRS = """
+    ac ad ag ai al am an ar as at au be ca ce ch ci co ct de di do ea ed ei el em en er es et eu
+    fo ge ha he hi ic id ie il im in io ir is it la le li ll lo ma me mi mo na nd ne ng ni no ns nt
+    od ol om on or os ou pa pe po pr qu ra re ri ro sc se si so ss st su ta te th ti to tr ue un ur
+    us ut ve vi we
+""".split()
 #: Odds below this count as this, so that every candidate has a logarithm.
 LEAST_ODDS = 1e-300
 #: What a text must have for each kind to be looked for.
@@ -40,6 +47,20 @@ GATES = {"assign": lambda text: contains_any(F.lower(text), ["passw", "secret",
          "random": lambda text: text.rlike(f"[{ALPHANUMERIC}+/_-]{{20}}")}
 
 
+def wordlike(token: Column) -> Column:
+    """How far ``token`` has more of ``PAIRS`` than random letters, as deviations of a normal one.
+
+    The bound of Chernoff on a binomial tail, exp(-deviations ** 2 / 2), holds for short ones too.
+    """
+    pairs = F.regexp_count(token, F.lit("(?i)[a-z](?=[a-z])")).cast("double")
+    common = F.regexp_count(token, F.lit(f"(?i)(?={'|'.join(PAIRS)})[a-z]")).cast("double")
+    chance = len(PAIRS) / 26 ** 2
+    rare = pairs - common
+    excess = (F.when(common > 0, common * F.log(common / (pairs * chance))).otherwise(0.0)
+              + F.when(rare > 0, rare * F.log(rare / (pairs * (1 - chance)))).otherwise(0.0))
+    return F.when(common > pairs * chance, F.sqrt(2 * F.greatest(excess, F.lit(0.0)))).otherwise(0.0)
+
+
 def random_odds(token: Column) -> Column:
     """A bound on the chance that a random string looks as unlike random as ``token`` does."""
     codes = F.transform(F.split(token, ""), lambda one: F.ascii(one))
@@ -63,8 +84,9 @@ def random_odds(token: Column) -> Column:
     spread = total(F.transform(codes, lambda code: F.pow(code - mean, F.lit(2.0))))
     serial = F.sqrt(n) * total(F.transform(codes, lambda code, k: F.coalesce(
         (code - mean) * (F.get(codes, k + 1) - mean), F.lit(0.0)))) / F.greatest(spread, F.lit(1.0))
-    worst = F.greatest(uneven, F.abs(runs), F.abs(serial))
-    return F.greatest(F.lit(LEAST_ODDS), F.least(F.lit(1.0), 6 * F.exp(-worst * worst / 2)))
+    words = F.when(hexadecimal, 0.0).otherwise(wordlike(token))
+    worst = F.greatest(uneven, F.abs(runs), F.abs(serial), words)
+    return F.greatest(F.lit(LEAST_ODDS), F.least(F.lit(1.0), 8 * F.exp(-worst * worst / 2)))
 
 
 def as_kind(spans: Column, kind: int) -> Column:
