@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.spans import ALPHANUMERIC, SPANS, contains_any, find_spans
-from tablewright.llm.tables import stored
+from tablewright.llm.tables import stored, unused_name
 from tablewright.sources.tables import read_table
 
 #: Kind, pattern, group to measure and its least length.
@@ -175,13 +175,14 @@ def spell(spans: str) -> Column:
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark`` and ``n_chars`` counted anew.
+    """``docs`` with every secret in ``text`` replaced by ``mark`` and any ``n_chars`` counted anew.
 
-    Overlapping secrets are replaced once.  All rows and columns stay; rows without secrets are
-    unchanged.
+    Overlapping secrets are replaced once.  All rows and columns stay, whatever their names; rows
+    without secrets, null texts among them, are unchanged.
     """
-    found = stored(scan_secrets(docs).filter(F.size("spans") > 0).select("doc_id", "spans")
-                   .dropDuplicates(["doc_id"]), "secrets")
+    spans = unused_name(docs, "spans")
+    found = stored(scan_secrets(docs).filter(F.size("spans") > 0)
+                   .select("doc_id", F.col("spans").alias(spans)).dropDuplicates(["doc_id"]), "secrets")
     text = F.col("text")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
@@ -190,13 +191,15 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
         return F.struct(F.greatest(state.at, one.end).alias("at"), F.concat(state.done, F.when(
             one.start >= state.at, before).otherwise("")).alias("done"))
 
-    clean = F.aggregate("spans", start, cut, lambda state: F.concat(
+    clean = F.aggregate(spans, start, cut, lambda state: F.concat(
         state.done, F.substring(text, state.at + 1, F.length(text))))
-    hit = F.col("spans").isNotNull()
-    return (docs.join(found, "doc_id", "left")
-            .withColumn("text", F.when(hit, clean).otherwise(text))
-            .withColumn("n_chars", F.when(hit, F.length("text").cast("bigint"))
-                        .otherwise(F.col("n_chars"))).select(docs.columns))
+    hit = F.col(spans).isNotNull()
+    redacted = docs.join(found, "doc_id", "left").withColumn(
+        "text", F.when(hit, clean).otherwise(text))
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.when(hit, F.length("text").cast("bigint"))
+                                       .otherwise(F.col("n_chars")))
+    return redacted.select(docs.columns)
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

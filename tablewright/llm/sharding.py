@@ -21,11 +21,13 @@ def interleave_shards(rows: DataFrame, key: str, stratum: str, shards: int,
 
     Shard sizes differ by one row at most, and each shard's share of a stratum by about one row.
     The order depends on ``key``, ``stratum`` and ``seed`` only; a null stratum is a stratum of its
-    own, and rows that repeat a key each get their own slot.  An empty table stays empty.  Rows are
-    sorted twice, so pass only the columns that the result needs.  Both sorts are spread over range
-    partitions: a stratum with a third of all rows spans many tasks.
+    own, and rows that repeat a key each get their own slot.  An empty table stays empty.  Columns
+    that are already named ``shard`` or ``slot`` are replaced.  Rows are sorted twice, so pass only
+    the columns that the result needs.  Both sorts are spread over range partitions: a stratum with
+    a third of all rows spans many tasks.
     """
-    own = rows.select(F.struct(*rows.columns).alias("row"), text_key(stratum).alias("stratum"),
+    kept = rows.drop("shard", "slot").columns
+    own = rows.select(F.struct(*kept).alias("row"), text_key(stratum).alias("stratum"),
                       F.xxhash64(F.lit(seed), F.col(key)).alias("shuffled"),
                       F.col(key).alias("key"))
     ranked = assign_ids(own, "rank", ["stratum", "shuffled", "key"])

@@ -28,6 +28,14 @@ def text_key(column: Column | str) -> Column:
     return F.coalesce(F.concat(F.lit("="), column.cast("string")), F.lit("null"))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def some_rows(rows: DataFrame, key: str, most: int, count: int) -> DataFrame:
     """``most`` of the about ``count`` rows of a table, drawn by a hash of ``key``.
 
