@@ -1,14 +1,15 @@
 """Passages that several documents share, found through compact windows.
 
-Under one hash function every long enough stretch of a text has a smallest shingle.  The shingles of
-a text form a Cartesian tree by hash: a node covers all stretches in which it is the smallest.  Such
-a node with its reach, a compact window, stands for all those stretches at once, so a text needs
-only few windows.  Two texts with a passage in common have windows with the same smallest shingle.
-Windows are joined on it, and the passages within them are confirmed on the texts.
-
-A window is compared with the first text under its smallest shingle alone, which may have less of the
-passage than later ones.  Where such windows stay without a passage, all runs of words around that
-shingle are therefore looked up as they are, so no copy is missed.
+Under one hash function every stretch of a text has a smallest shingle.  The shingles of a text form
+a Cartesian tree by hash: a node covers all stretches in which it is the smallest.  Stretches of one
+length under the same nodes of two trees make up a compact window, which stands for all of them at
+once, so a text needs only few windows.  Texts with a passage in common have windows with the same
+two smallest shingles.  Windows are joined on both, under several pairs of hash functions, and the
+passages within them are confirmed on the texts.
+
+A window is compared with the first text that has its two shingles, which may have less of the
+passage than later ones.  That is rare under all pairs at once.  Where such windows stay without a
+passage, all their runs of words are looked up as they are, so no copy is missed.
 """
 
 from __future__ import annotations
@@ -21,11 +22,17 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.tables import stored
+from tablewright.llm.tables import few_rows, some_rows, stored
 from tablewright.sources.tables import read_table
 
-#: Words in a shingle, and hash functions under which windows are joined.
-SHINGLE, HASHES = 5, 3
+#: Words in a shingle.
+SHINGLE = 5
+#: Pairs of hash functions under which windows are joined.
+PAIRS = ((0, 1), (2, 3), (4, 5))
+#: Documents that are looked at for crowded windows, and how many of them crowd one.
+SAMPLE, CROWD = 5000, 10
+#: Parts into which the documents of a crowded window are dealt.
+SLICES = 1000
 #: Documents that are compared with one source in the same task.
 PARTNERS = 500
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -45,15 +52,28 @@ def shingle_row(text: str | None) -> np.ndarray:
     return runs
 
 
-def compact_windows(hashes: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
-    """Windows (left, at, right) of at least ``least`` items, whose smallest item is ``at``."""
-    open_parts = [(0, len(hashes))]
-    while open_parts:
-        left, right = open_parts.pop()
-        if right - left >= least:
-            at = left + int(hashes[left:right].argmin())
-            yield left, at, right
-            open_parts += (left, at), (at + 1, right)
+def compact_windows(shingles: np.ndarray, least: int) -> list[tuple[np.ndarray, ...]]:
+    """Windows under each of ``PAIRS``: keys, first starts and last starts of their stretches.
+
+    All stretches of ``least`` shingles that start within a window have the same two smallest
+    shingles, from which its key is made.  As they have one length, the trees needn't be built: the
+    minimum of a moving stretch names the node that covers it.
+    """
+    starts = len(shingles) - least + 1
+    if starts < 1:
+        return []
+    low, length = shingles * window_factors()[:, None], 1
+    low ^= low >> np.uint64(31)
+    while length < least:
+        step = min(length, least - length)
+        low = np.minimum(low[:, :-step], low[:, step:])
+        length += step
+    found = []
+    for one, two in PAIRS:
+        keys = (low[one] ^ (low[two] >> np.uint64(29))) * _MIX ^ low[two]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        found.append((keys[first], first, np.append(first[1:], starts) - 1))
+    return found
 
 
 def align(source: list[int], first: dict[int, int], other: list[int]) -> np.ndarray:
@@ -108,71 +128,108 @@ def common_passages(source: np.ndarray, first: dict[int, int], other: np.ndarray
 
 def window_factors() -> np.ndarray:
     """What shingles are multiplied with under each hash function."""
-    random = np.random.default_rng(11).integers(0, 1 << 63, HASHES, np.uint64)
+    random = np.random.default_rng(11).integers(0, 1 << 63, 2 * len(PAIRS), np.uint64)
     return random * np.uint64(2) + np.uint64(1)
 
 
-def find_runs(shingles: np.ndarray, smallest: np.ndarray, covered: list[tuple[int, int]],
-              words: int) -> tuple[np.ndarray, np.ndarray]:
-    """First words and hashes of the runs of ``words`` words that have one of ``smallest``.
+def list_windows(docs: DataFrame, least: int) -> DataFrame:
+    """Compact windows of all texts: ``key``, ``id``, ``turn`` (the pair) and the starts it spans."""
 
-    Each of ``smallest`` is the least shingle of a run under the first hash function.  Runs within
-    the ``covered`` stretches, given by first word and the word after the last one, are left out.
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in few_rows(batches):
+            rows, turns, parts = [], [], []
+            for row, text in enumerate(batch.column(1)):
+                for turn, part in enumerate(compact_windows(shingle_row(text.as_py()), least)):
+                    rows.append(np.full(len(part[0]), row, np.int64))
+                    turns.append(np.full(len(part[0]), turn, np.int32))
+                    parts.append(part)
+            if parts:
+                keys, first, last = map(np.concatenate, zip(*parts, strict=True))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(np.concatenate(rows))),
+                     pa.array(np.concatenate(turns)), pa.array(first.astype(np.int32)),
+                     pa.array(last.astype(np.int32))], names=["key", "id", "turn", "first", "last"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        cover, "key long, id long, turn int, first int, last int")
+
+
+def shared_windows(docs: DataFrame, least: int) -> DataFrame:
+    """The windows whose key several texts have, with the smallest id among them as ``source``.
+
+    Most windows belong to one text alone; they are shuffled once and dropped.  The texts of a key
+    that many have, as a sample shows, are dealt to several tasks.
     """
-    least = words - SHINGLE + 1
-    if len(shingles) < least:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    low = np.lib.stride_tricks.sliding_window_view(shingles * window_factors()[0], least).min(axis=1)
-    open_runs = np.isin(low, smallest)
-    for start, end in covered:
-        open_runs[start:max(end - words + 1, start)] = False
-    at = np.flatnonzero(open_runs)
+    sample = some_rows(docs.select("doc_id", "text"), "doc_id", SAMPLE, docs.count())
+    crowded = stored(list_windows(sample, least).groupBy("key").agg(
+        F.count_distinct("id").alias("texts")).filter(F.col("texts") >= CROWD)
+        .select("key", F.lit(True).alias("crowded")), "crowded")
+    # A text has few windows, so the sample has room for a bounded number of crowded ones.
+    dealt = list_windows(docs, least).join(F.broadcast(crowded), "key", "left").withColumn(
+        "slice", F.when(F.col("crowded"), F.pmod(F.xxhash64("id"), F.lit(SLICES))))
+    together = Window.partitionBy("key", "slice")
+    shared = stored(dealt.withColumn("low", F.min("id").over(together))
+                    .withColumn("high", F.max("id").over(together))
+                    .filter("crowded or low < high")
+                    .select("key", "id", "turn", "first", "last"), "shared")
+    sources = stored(shared.groupBy("key").agg(F.min("id").alias("source"), F.max("id").alias("high"))
+                     .filter("source < high").drop("high"), "sources")
+    return stored(shared.join(sources, "key"), "windows")
+
+
+def hash_runs(shingles: np.ndarray, at: np.ndarray, words: int) -> np.ndarray:
+    """Hashes of the runs of ``words`` words that start at the words ``at``."""
     runs = np.full(len(at), words, np.uint64)
-    for k in (*range(0, least - 1, SHINGLE), least - 1):
+    for k in (*range(0, words - SHINGLE, SHINGLE), words - SHINGLE):
         runs = (runs ^ shingles[at + k]) * _MIX
         runs ^= runs >> np.uint64(29)
-    return at, runs
+    return runs
 
 
-def missed_copies(texts: DataFrame, windows: DataFrame, sources: DataFrame, found: DataFrame,
-                  words: int) -> DataFrame:
+def missed_copies(texts: DataFrame, windows: DataFrame, found: DataFrame, words: int) -> DataFrame:
     """Copied runs of ``words`` words that ``found`` lacks, in its columns, with the first text.
 
-    Every run of ``words`` words lies in one window under the first hash function, and its copies in
-    windows with the same smallest shingle.  So only runs in windows that share theirs are listed,
-    one row for each, and the first text with a run is its source.
+    Every run of ``words`` words lies in one window of the first pair, and its copies in windows with
+    the same key.  So only runs in windows whose key has one without a passage are listed, one row
+    for each, and the first text with a run is its source.
     """
     covered = found.groupBy(F.col("doc_id").alias("id")).agg(
         F.collect_list(F.struct("start_word", "end_word")).alias("covered"))
-    shared = stored(windows.filter("turn = 0").join(sources, "smallest").join(covered, "id", "left")
-                    .select("smallest", "id", ((F.col("source") < F.col("id")) & ~F.coalesce(
-                        F.exists("covered", lambda one: (
-                            one.start_word <= F.shiftright("reach", 32)) & (
-                            F.col("reach").bitwiseAND(F.lit(0xFFFFFFFF)) + SHINGLE - 1
-                            <= one.end_word)), F.lit(False))).alias("open")), "shared")
-    unsettled = stored(shared.filter("open").select("smallest").distinct(), "unsettled")
-    wanted = stored(shared.join(unsettled, "smallest").groupBy("id").agg(
-        F.collect_set("smallest").alias("smallest")).join(covered, "id", "left"), "wanted")
+    settled = F.exists("covered", lambda one: (one.start_word <= F.col("first"))
+                       & (F.col("last") + words <= one.end_word))
+    shared = stored(windows.filter("turn = 0").join(covered, "id", "left").select(
+        "key", "id", "first", "last",
+        ((F.col("source") < F.col("id")) & ~F.coalesce(settled, F.lit(False))).alias("open")),
+        "settled")
+    unsettled = stored(shared.filter("open").select("key").distinct(), "unsettled")
+    wanted = stored(shared.join(unsettled, "key").groupBy("id").agg(
+        F.collect_list(F.struct("first", "last")).alias("spans")).join(covered, "id", "left"),
+        "wanted")
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for one, text, smallest, covered in zip(*batch.columns, strict=True):
-                at, runs = find_runs(
-                    shingle_row(text.as_py()), smallest.values.to_numpy().view(np.uint64),
-                    [(part["start_word"], part["end_word"]) for part in covered.as_py() or []], words)
+        for batch in few_rows(batches):
+            for one, text, spans, covered in zip(*batch.columns, strict=True):
+                at = np.unique(np.concatenate([np.arange(span["first"], span["last"] + 1)
+                                               for span in spans.as_py()]))
+                shingles = shingle_row(text.as_py())
+                at = at[at <= len(shingles) - words + SHINGLE - 1]
+                is_open = np.ones(len(at), bool)
+                for part in covered.as_py() or []:
+                    is_open &= (at < part["start_word"]) | (at + words > part["end_word"])
+                runs = hash_runs(shingles, at, words)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(runs.view(np.int64)), pa.array(np.full(len(at), one.as_py(), np.int64)),
-                     pa.array(at)], names=["run", "id", "word"])
+                     pa.array(at), pa.array(is_open)], names=["run", "id", "word", "open"])
 
     runs = stored(texts.toDF("id", "text").join(wanted, "id").select(
-        "id", "text", "smallest", "covered").mapInArrow(list_runs, "run long, id long, word long"),
-        "runs")
+        "id", "text", "spans", "covered").mapInArrow(
+            list_runs, "run long, id long, word long, open boolean"), "runs")
     first = stored(runs.groupBy("run").agg(F.min(F.struct("id", "word")).alias("first"),
                                            F.max("id").alias("last"))
                    .filter("first.id < last").select(
                        "run", F.col("first.id").alias("source_id"),
                        F.col("first.word").alias("source_word")), "first_runs")
-    return runs.join(first, "run").filter("source_id < id").select(
+    return runs.filter("open").join(first, "run").filter("source_id < id").select(
         F.col("id").alias("doc_id"), F.col("word").alias("start_word"),
         (F.col("word") + words).alias("end_word"), "source_id", "source_word",
         F.lit(1.0).alias("similarity"))
@@ -193,6 +250,15 @@ def join_overlapping(found: DataFrame) -> DataFrame:
             .select(found.columns))
 
 
+def drop_contained(found: DataFrame) -> DataFrame:
+    """Leave out passages that lie within another one of the same text; of equal ones the first
+    source counts.  The other source has that part too, so no group of texts falls apart."""
+    order = Window.partitionBy("doc_id").orderBy("start_word", F.desc("end_word"), "source_id")
+    reached = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (found.withColumn("reached", reached)
+            .filter("reached is null or end_word > reached").drop("reached"))
+
+
 def shared_passages(docs: DataFrame, words: int = 50, percent: int = 80) -> DataFrame:
     """Passages of ``words`` words or more that a row of ``docs`` shares with an earlier one.
 
@@ -200,38 +266,16 @@ def shared_passages(docs: DataFrame, words: int = 50, percent: int = 80) -> Data
     word and the word after its last one (``start_word``, ``end_word``), ``source_id`` and
     ``source_word`` where it stands in the document with the smallest id found to have it, and
     ``similarity``, the share of five-word shingles they have in common, ``percent`` or more.
-    Documents that share nothing have no row; null, empty and short texts never do.  A passage that
-    many documents have is listed once for each of them, never for each pair.
+    Documents that share nothing have no row; null, empty and short texts never do, and an empty
+    table gives an empty result.  Other columns are ignored.  Rows that repeat a ``doc_id`` count as
+    one document.  A passage that many documents have is listed once for each of them, never for
+    each pair, and none lies within another one of its document.
     """
     least = words - SHINGLE + 1
-
-    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors = window_factors()
-        for batch in batches:
-            keys, rows, reach, turns = [], [], [], []
-            for row, text in enumerate(batch.column(1)):
-                shingles = shingle_row(text.as_py())
-                for turn, factor in enumerate(factors):
-                    hashes = shingles * factor
-                    for left, at, right in compact_windows(hashes, least):
-                        keys.append(hashes[at])
-                        rows.append(row)
-                        reach.append(left << 32 | right)
-                        turns.append(turn)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(keys, np.uint64).astype(np.int64)),
-                 batch.column(0).take(pa.array(rows, pa.int64())), pa.array(reach, pa.int64()),
-                 pa.array(turns, pa.int32())], names=["smallest", "id", "reach", "turn"])
-
     texts = docs.select("doc_id", "text")
-    windows = stored(texts.mapInArrow(cover, "smallest long, id long, reach long, turn int"),
-                     "windows")
-    sources = stored(windows.groupBy("smallest").agg(F.min("id").alias("source"),
-                                                     F.max("id").alias("last"))
-                     .filter("source < last").drop("last"), "sources")
-    pairs = (windows.join(sources, "smallest").filter("source < id").groupBy("source", "id").agg(
-        F.min(F.shiftright("reach", 32)).cast("int").alias("left"),
-        F.max(F.col("reach").bitwiseAND(F.lit(0xFFFFFFFF))).cast("int").alias("right")))
+    windows = shared_windows(texts, least)
+    pairs = windows.filter("source < id").groupBy("source", "id").agg(
+        F.min("first").alias("left"), (F.max("last") + least).alias("right"))
     pairs = stored(pairs, "pairs")
     slices = stored(pairs.groupBy("source").agg(F.ceil(F.count(F.lit(1)) / PARTNERS).cast("int")
                                                 .alias("slices")), "slices")
@@ -275,7 +319,8 @@ def shared_passages(docs: DataFrame, words: int = 50, percent: int = 80) -> Data
         .sortWithinPartitions("source", "slice", "left")
         .mapInArrow(confirm, "doc_id long, start_word long, end_word long, source_id long, "
                              "source_word long, similarity double"), "passages")
-    return join_overlapping(found.union(missed_copies(texts, windows, sources, found, words)))
+    return drop_contained(join_overlapping(
+        found.union(missed_copies(texts, windows, found, words))))
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
