@@ -177,6 +177,14 @@ def shared_windows(docs: DataFrame, least: int) -> DataFrame:
     return stored(shared.join(sources, "key"), "windows")
 
 
+def count_spans(spans: pa.StructArray, starts: int) -> np.ndarray:
+    """In how many of ``spans``, with their ``first`` and ``last`` place, each place lies."""
+    first, last = (spans.field(name).to_numpy() for name in ("first", "last"))
+    change = np.bincount(np.minimum(first, starts), minlength=starts + 1)
+    change -= np.bincount(np.minimum(last + 1, starts), minlength=starts + 1)
+    return change[:starts].cumsum()
+
+
 def hash_runs(shingles: np.ndarray, at: np.ndarray, words: int) -> np.ndarray:
     """Hashes of the runs of ``words`` words that start at the words ``at``."""
     runs = np.full(len(at), words, np.uint64)
@@ -191,7 +199,8 @@ def missed_copies(texts: DataFrame, windows: DataFrame, found: DataFrame, words:
 
     Every run of ``words`` words lies in one window of the first pair, and its copies in windows with
     the same key.  So only runs in windows whose key has one without a passage are listed, one row
-    for each, and the first text with a run is its source.
+    for each, and the first text with a run is its source.  Copies share their windows under the
+    other pairs too, which leaves out most runs around a short common line.
     """
     covered = found.groupBy(F.col("doc_id").alias("id")).agg(
         F.collect_list(F.struct("start_word", "end_word")).alias("covered"))
@@ -202,17 +211,18 @@ def missed_copies(texts: DataFrame, windows: DataFrame, found: DataFrame, words:
         ((F.col("source") < F.col("id")) & ~F.coalesce(settled, F.lit(False))).alias("open")),
         "settled")
     unsettled = stored(shared.filter("open").select("key").distinct(), "unsettled")
-    wanted = stored(shared.join(unsettled, "key").groupBy("id").agg(
-        F.collect_list(F.struct("first", "last")).alias("spans")).join(covered, "id", "left"),
-        "wanted")
+    spans = shared.join(unsettled, "key").select("id", "first", "last", F.lit(True).alias("open"))
+    others = windows.filter("turn > 0").select("id", "first", "last", F.lit(False))
+    wanted = stored(spans.union(others).groupBy("id").agg(
+        F.collect_list(F.struct("first", "last")).alias("spans"), F.max("open").alias("open"))
+        .filter("open").drop("open").join(covered, "id", "left"), "wanted")
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in few_rows(batches):
             for one, text, spans, covered in zip(*batch.columns, strict=True):
-                at = np.unique(np.concatenate([np.arange(span["first"], span["last"] + 1)
-                                               for span in spans.as_py()]))
                 shingles = shingle_row(text.as_py())
-                at = at[at <= len(shingles) - words + SHINGLE - 1]
+                starts = max(len(shingles) - words + SHINGLE, 0)
+                at = np.flatnonzero(count_spans(spans.values, starts) >= len(PAIRS))
                 is_open = np.ones(len(at), bool)
                 for part in covered.as_py() or []:
                     is_open &= (at < part["start_word"]) | (at + words > part["end_word"])
@@ -284,9 +294,6 @@ def shared_passages(docs: DataFrame, words: int = 50, percent: int = 80) -> Data
         "left", "right")
     own = slices.select("source", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
                         .alias("slice"), F.col("source").alias("id"), F.lit(-1), F.lit(-1))
-    needed = stored(pairs.select("source").union(pairs.select("id")).distinct()
-                    .toDF("doc_id"), "needed")
-    held = stored(texts.join(needed, "doc_id", "left_semi").toDF("id", "text"), "texts")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base, first = np.empty(0, np.uint64), {}
@@ -313,7 +320,7 @@ def shared_passages(docs: DataFrame, words: int = 50, percent: int = 80) -> Data
         F.regexp_extract_all("text", F.lit(r"\S+"), F.lit(0)), F.col("left") + 1,
         F.col("right") - F.col("left") + SHINGLE - 1), " ")
     found = stored(
-        others.union(own).join(held, "id")
+        others.union(own).join(texts.toDF("id", "text"), "id")
         .withColumn("text", F.when(F.col("left") >= 0, reached).otherwise(F.col("text")))
         .repartition("source", "slice")
         .sortWithinPartitions("source", "slice", "left")
