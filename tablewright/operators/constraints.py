load_airline_tables: check keys where the rows already are

Symptom: Loading the airline tables shuffled each table once more than needed to find repeated or missing keys, and read the shuffled rows a second time to count them.
Evidence: On 0.05 GB the load wrote 402 MB of shuffle data and read 499 MB. The null-safe join on the key could not use the partitioning that removing copies leaves behind, so all rows moved again.
Fix: Count each key's rows with a window over that partitioning instead of an aggregation and a join, and list the broken rules after the joins, so that no arrays are moved. Null keys and different rows under one key are reported as before.
Effect: at 1 GB of input CPU 905 -> 718 s, shuffle 3.19 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 906 -> 915 MB; at 6 GB of input CPU 3162 -> 2462 s, shuffle 24.31 -> 17.45 GB, spill 0.00 -> 0.01 GB, read 3.50 -> 3.49 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 910 -> 977 MB; with hot keys, at 1 GB of input CPU 836 -> 625 s, shuffle 3.11 -> 2.12 GB, spill 0.11 -> 0.09 GB, read 0.57 -> 0.57 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 1343 -> 1444 MB.

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import exceeds_length, loose_text, rule_list
@@ -67,6 +67,11 @@ def check_unique(df: DataFrame, cols: Sequence[str] | str, count_name: str = "ho
     return join_groups(present, dups, names)
 
 
+def _lacks_key(keys: Sequence[str]) -> Column:
+    nulls = [F.col(k).isNull() for k in keys]
+    return F.greatest(*nulls) if len(nulls) > 1 else nulls[0]
+
+
 def check_primary_key(df: DataFrame, key: Sequence[str] | str) -> DataFrame:
     """Key values that are null or held by two or more rows, with the number of rows.
 
@@ -74,8 +79,7 @@ def check_primary_key(df: DataFrame, key: Sequence[str] | str) -> DataFrame:
     """
     keys = _keys(key)
     counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-    null_key = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull()
-    return counted.where((F.col("rows") > 1) | null_key)
+    return counted.where((F.col("rows") > 1) | _lacks_key(keys))
 
 
 def primary_key_rows(df: DataFrame, key: Sequence[str] | str) -> DataFrame:
@@ -224,18 +228,19 @@ def with_rules(df: DataFrame, spec: TableSpec, related: Mapping[str, DataFrame]
     """``df`` with an array ``column`` of the rules each row breaks, ascending, each once.
 
     Unlike ``validate`` this keeps row identity, so two distinct rows sharing a key each carry
-    their own rules.  Key and reference rules become flags from left joins against small
-    per-key tables (duplicate keys, duplicate values, unique parent keys); none multiplies a row.
+    their own rules.  The key rule counts each key's rows where they are: ``distinct_rows`` leaves
+    ``df`` partitioned by key, so no row moves for it.  Unique and reference rules become flags
+    from left joins against small per-key tables (duplicate values, unique parent keys); none
+    multiplies a row.
     """
     keys = list(spec.primary_key)
     chosen = dict(rules if rules is not None else row_rules(spec))
-    out = df.withColumn("__row_rules", rule_list(chosen) if chosen else F.array().cast("array<string>"))
+    out = df
     flags: dict[str, Column] = {}
     if primary_key:
-        dup = check_primary_key(df, keys).select(*[F.col(k).alias(f"__pk_{k}") for k in keys],
-                                                 F.lit(True).alias("__pk_dup"))
-        out = out.join(dup, [F.col(k).eqNullSafe(F.col(f"__pk_{k}")) for k in keys], "left")
-        flags["primary_key"] = F.col("__pk_dup").isNotNull()
+        holders = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+        out = out.withColumn("__pk_broken", (holders > 1) | _lacks_key(keys))
+        flags["primary_key"] = F.col("__pk_broken")
     if unique:
         for i, u in enumerate(spec.unique):
             dup = (df.where(F.col(u).isNotNull()).groupBy(u).agg(F.count(F.lit(1)).alias("__n"))
@@ -253,8 +258,9 @@ def with_rules(df: DataFrame, spec: TableSpec, related: Mapping[str, DataFrame]
         child = F.rtrim(F.col(fk.column)) if fk.trim else F.col(fk.column)
         out = out.join(parent_keys.withColumn(f"__fk{i}_hit", F.lit(True)), child == F.col(f"__fk{i}"), "left")
         flags[spec.fk_rule(fk)] = F.col(fk.column).isNotNull() & F.col(f"__fk{i}_hit").isNull()
-    every = F.concat(F.col("__row_rules"), rule_list(flags)) if flags else F.col("__row_rules")
-    out = out.withColumn(column, F.array_sort(F.array_distinct(every)))
+    # Listed last, so that the joins above move no arrays.
+    lists = [rule_list(found) for found in (chosen, flags) if found] or [F.array().cast("array<string>")]
+    out = out.withColumn(column, F.array_sort(F.array_distinct(F.concat(*lists))))
     return out.select(*df.columns, column)
 
 
