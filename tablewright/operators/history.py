product_feed_conflicts: move each change once to find the state before it

Symptom: Replaying the product feed shuffled all changes with their old and new texts three times: to drop copies, to cut the order into ranges, and to compare rows within each range.
Evidence: On 0.04 GB, 283 MB of shuffle data were written and 345 MB read. The values compared were also stored a second time in every row, and each range's values were summed up for every product.
Fix: Products with no more than one partition's share of all rows are now read in one window, which also drops copies. Only larger groups are still cut into ranges. Compared values are computed where they are needed. Product versions, overlapping bookings, waitlists and earliest arrivals use the same scan.
Effect: at 1 GB of input CPU 420 -> 294 s, shuffle 2.71 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.32 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 252 -> 369 MB; at 6 GB of input CPU 1252 -> 828 s, shuffle 16.95 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 1.95 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 421 -> 334 s, shuffle 2.71 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.33 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 252 -> 369 MB.

@@ -21,14 +21,14 @@ TURN = ("stmt_seq", "change_id")
 
 
 def with_state_before(initial: DataFrame, changes: DataFrame, key: str, values: Sequence[str],
-                      keep: Sequence[str] = ()) -> DataFrame:
+                      keep: Sequence[str] = (), copies: bool = False) -> DataFrame:
     """Every change with the row as earlier ones left it.
 
     ``initial`` holds ``key`` and ``values``; ``changes`` holds ``key``, ``TURN``, ``op`` and a ``new``
     struct with ``values``, in which null stands for null values.  Returns ``key``, ``TURN``, ``op``,
     ``keep``, ``after`` (values that the change sets, null for a DELETE) and ``before`` (the row's
     values at its turn, null if it is absent).  The starting rows come along with op ``START`` and
-    no turn.
+    no turn.  With ``copies``, changes may come several times and count once.
     """
     turn = F.struct(*TURN)
     image = F.when(F.col("op") != "DELETE", F.struct(*[F.col(f"new.{v}").alias(v) for v in values]))
@@ -36,10 +36,11 @@ def with_state_before(initial: DataFrame, changes: DataFrame, key: str, values:
     rows = changes.select(key, *TURN, "op", *keep, image.alias("after")).unionByName(initial.select(
         key, F.lit("START").alias("op"), F.struct(*values).alias("after"),
         *[F.lit(None).cast(kind).alias(c) for c, kind in types.items()]))
-    rows = rows.withColumns({
-        "__life": F.when(F.col("op") != "UPDATE", F.struct(turn.alias("turn"), "op")),
-        "__set": F.when(F.col("after").isNotNull(), F.struct(turn.alias("turn"), "after"))})
-    seen = ordered_extremes(rows, TURN, [key], max_before={"__exists": "__life", "__values": "__set"})
+    life = F.when(F.col("op") != "UPDATE", F.struct(turn.alias("turn"), "op"))
+    sets = F.when(F.col("after").isNotNull(), F.struct(turn.alias("turn"), "after"))
+    # Starting rows have no turn; those that differ are no copies.
+    seen = ordered_extremes(rows, TURN, [key], max_before={"__exists": life, "__values": sets},
+                            copies_by=["op", "after"] if copies else None)
     before = F.when(F.col("__exists.op") != "DELETE", F.col("__values.after"))
     return seen.select(key, *TURN, "op", *keep, "after", before.alias("before"))
 

@@ -62,6 +62,9 @@ def test_states_and_versions_equal_a_replay(tables):
 
     found = with_state_before(initial, changes, "key", ["name", "price"]).where("op <> 'START'").collect()
     assert {r.change_id: r.before and tuple(r.before) for r in found} == before
+    twice = changes.unionByName(changes.where("change_id % 3 = 0"))
+    found = with_state_before(initial, twice, "key", ["name", "price"], copies=True).where("op <> 'START'").collect()
+    assert len(found) == len(rows) and {r.change_id: r.before and tuple(r.before) for r in found} == before
     found = dated_versions(initial, changes, "key", ["name", "price"]).collect()
     assert {(r.key, r.version): [(r["name"], r.price), r.valid_from, r.valid_to] for r in found} == {
         (key, number): version for key, all_of in versions.items() for number, version in enumerate(all_of, 1)}
@@ -75,6 +78,17 @@ def test_a_busy_row_spans_several_ranges(spark, tables):
     assert sorted(r.earlier for r in seen.where("key = 1").collect()) == list(range(300))
 
 
+def test_changes_of_many_rows_move_once(spark):
+    image = F.struct(F.lit("a").alias("name"), F.lit(1).alias("price"))
+    changes = spark.range(400).select(
+        F.col("id").alias("change_id"), F.col("id").alias("stmt_seq"), (F.col("id") % 100).alias("key"),
+        F.lit("UPDATE").alias("op"), image.alias("new"))
+    initial = spark.createDataFrame(START, "key long, name string, price int")
+    state = with_state_before(initial, changes, "key", ["name", "price"], copies=True)
+    plan = state._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_leaving_out_a_writer_keeps_what_others_changed(tables):
     initial, changes, rows = tables
     state = {key: [name, price] for key, name, price in START}

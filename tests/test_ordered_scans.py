@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from tablewright.operators.ordered import ordered_extremes
 
 
@@ -43,6 +45,17 @@ def test_ordered_extremes_match_brute_force_across_ranges(spark):
     assert found == _brute(rows)
 
 
+def test_sums_and_copies_in_small_and_large_groups(spark):
+    rows = [(i, None if i % 2 else i % 7, i) for i in range(200)]
+    df = spark.createDataFrame(rows + rows[::3], "id bigint, place bigint, n bigint")
+    got = ordered_extremes(df, ["id"], ["place"], max_before={"last": F.col("n") * 2}, sum_before={"sum": "n"},
+                           partitions=5, copies_by=["n"])
+    earlier = {i: [n for j, p, n in rows if p == place and j < i] for i, place, _ in rows}
+    assert sorted((r.id, r.last, r.sum) for r in got.collect()) == [
+        (i, 2 * max(found) if found else None, sum(found)) for i, found in sorted(earlier.items())]
+    assert ordered_extremes(df.limit(0), ["id"], ["place"], max_before={"last": "n"}).count() == 0
+
+
 def test_ordered_extremes_without_groups(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "id bigint, passenger bigint, dep timestamp_ntz, arr timestamp_ntz")
